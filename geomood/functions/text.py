@@ -17,8 +17,6 @@ deterministic, so equal texts always get equal annotations.
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,15 +35,6 @@ TOKEN_PATTERN = (r"https?://[^\s]+|[@#][\p{L}\p{N}_]+"
 ENTITIES = [("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"')]
 
 
-def _map_literal(mapping: dict) -> Column:
-    return F.create_map(*chain.from_iterable(
-        (F.lit(k), F.lit(v)) for k, v in sorted(mapping.items())))
-
-
-def _array_literal(values) -> Column:
-    return F.array(*[F.lit(v) for v in values])
-
-
 def sentences(text: Column) -> Column:
     """The trimmed, non-empty sentences of a text; empty for null text."""
     pieces = F.split(F.coalesce(text, F.lit("")), SENTENCE_BREAK)
@@ -69,15 +58,39 @@ def tokens(sentence: Column) -> Column:
     return F.regexp_extract_all(unescape_entities(sentence), F.lit(TOKEN_PATTERN), 0)
 
 
+def _is_url(token: Column) -> Column:
+    return token.startswith("http://") | token.startswith("https://")
+
+
 def _is_special(token: Column) -> Column:
-    return token.rlike(r"^(https?://|[@#])")
+    return token.startswith("@") | token.startswith("#") | _is_url(token)
+
+
+def _grouped(mapping: dict[str, str]) -> list[tuple[str, list[str]]]:
+    """Invert word -> value into value -> words, for hash-set membership tests."""
+    groups: dict[str, list[str]] = {}
+    for word, value in sorted(mapping.items()):
+        groups.setdefault(value, []).append(word)
+    return sorted(groups.items())
+
+
+def _lookup(low: Column, mapping: dict) -> Column:
+    """``mapping[low]`` or null.
+
+    One hash-set test over all keys gates a chain of per-value tests, so a
+    word outside the table costs a single lookup.
+    """
+    out = None
+    for value, words in _grouped(mapping):
+        cond = low.isin(*words)
+        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+    return F.when(low.isin(*sorted(mapping)), out)
 
 
-def tag(token: Column, index: Column) -> Column:
-    """Penn Treebank tag of a token at a 0-based position in its sentence."""
-    low = F.lower(token)
+def tag(token: Column, low: Column, index: Column) -> Column:
+    """Penn Treebank tag of a token (and its lower case) at a 0-based position."""
     n = F.length(low)
-    closed = F.try_element_at(_map_literal(lexicon.CLOSED_CLASS_TAGS), low)
+    closed = _lookup(low, lexicon.CLOSED_CLASS_TAGS)
     by_shape = (
         F.when(low.endswith("ly") & (n > 3), "RB")
         .when(low.endswith("ing") & (n > 4), "VBG")
@@ -88,7 +101,7 @@ def tag(token: Column, index: Column) -> Column:
         .when(token.rlike(r"^\p{Lu}") & (index > 0), "NNP")
         .otherwise("NN"))
     return (
-        F.when(token.rlike("^https?://"), "NN")
+        F.when(_is_url(token), "NN")
         .when(token.startswith("@"), "NNP")
         .when(token.startswith("#"), "NN")
         .when(token.rlike(r"^\p{N}+$"), "CD")
@@ -114,17 +127,17 @@ def _singular(low: Column) -> Column:
             .otherwise(low))
 
 
-def lemma(token: Column, token_tag: Column) -> Column:
+def lemma(token: Column, token_tag: Column, low: Column | None = None) -> Column:
     """Lower-case dictionary form of a token given its tag."""
-    low = F.lower(token)
-    irregular = F.try_element_at(_map_literal(lexicon.IRREGULAR_LEMMAS), low)
+    low = F.lower(token) if low is None else low
+    irregular = _lookup(low, lexicon.IRREGULAR_LEMMAS)
+    verb_past = token_tag.isin("VBD", "VBN")
     by_rule = (
         F.when(token_tag.isin("NNS", "NNPS", "VBZ"), _singular(low))
-        .when(token_tag.isin("VBD", "VBN") & low.endswith("ied") & (F.length(low) > 4),
+        .when(verb_past & low.endswith("ied") & (F.length(low) > 4),
               F.regexp_replace(low, "ied$", "y"))
-        .when(token_tag.isin("VBD", "VBN") & low.endswith("eed"),
-              F.regexp_replace(low, "d$", ""))
-        .when(token_tag.isin("VBD", "VBN") & low.endswith("ed"), _strip_suffix(low, "ed"))
+        .when(verb_past & low.endswith("eed"), F.regexp_replace(low, "d$", ""))
+        .when(verb_past & low.endswith("ed"), _strip_suffix(low, "ed"))
         .when((token_tag == "VBG") & low.endswith("ing") & (F.length(low) > 4),
               _strip_suffix(low, "ing"))
         .otherwise(low))
@@ -135,49 +148,55 @@ def is_content_tag(token_tag: Column) -> Column:
     return token_tag.isin(*lexicon.CONTENT_TAGS)
 
 
-def sentence_class(sentence_tokens: Column) -> Column:
-    """Sentiment class 0..4 of a sentence from its tokens.
+def sentence_class(low_tokens: Column) -> Column:
+    """Sentiment class 0..4 of a sentence from its lower-case tokens.
 
     Word polarities are summed over all tokens; a polarity is flipped when a
     negator occurs among the three tokens before it.  The class is
     ``2 + clamp(sum, -2, 2)``.
     """
-    low = F.transform(sentence_tokens, lambda t: F.lower(t))
-    polarity = _map_literal(lexicon.POLARITY)
-    negators = _array_literal(lexicon.NEGATORS)
     span = lexicon.NEGATION_SPAN
+    polarity = {w: str(v) for w, v in lexicon.POLARITY.items()}
 
     def scored(word: Column, i: Column) -> Column:
-        window = F.slice(low, F.greatest(i - (span - 1), F.lit(1)), F.least(i, F.lit(span)))
-        negated = F.exists(window, lambda w: F.array_contains(negators, w))
-        weight = F.coalesce(F.try_element_at(polarity, word), F.lit(0))
+        window = F.slice(low_tokens, F.greatest(i - (span - 1), F.lit(1)), F.least(i, F.lit(span)))
+        negated = F.exists(window, lambda w: w.isin(*lexicon.NEGATORS))
+        weight = F.coalesce(_lookup(word, polarity).cast("int"), F.lit(0))
         return F.when(negated, -weight).otherwise(weight)
 
-    total = F.aggregate(F.transform(low, scored), F.lit(0), lambda acc, x: acc + x)
+    total = F.aggregate(F.transform(low_tokens, scored), F.lit(0), lambda acc, x: acc + x)
     return (F.lit(2) + F.greatest(F.lit(-2), F.least(F.lit(2), total))).cast("int")
 
 
 def annotate(text: Column) -> Column:
     """Per-sentence annotation of a text.
 
-    ``array<struct<sentence, length, words: array<struct<token, tag>>>>``
-    with ``length`` in UTF-16 units.  Lemmas and classes are derived from
-    this in a following projection so that the array is built once.
+    ``array<struct<sentence, length, low: array<string>,
+    words: array<struct<token, low, tag>>>>`` with ``length`` in UTF-16
+    units.  Lemmas and classes are derived from this in a following
+    projection so that the array is built once.
     """
     def sentence_struct(s: Column) -> Column:
-        toks = tokens(s)
-        words = F.transform(toks, lambda t, i: F.struct(t.alias("token"), tag(t, i).alias("tag")))
+        cased = F.transform(tokens(s), lambda t, i: F.struct(
+            t.alias("token"), F.lower(t).alias("low"), i.alias("i")))
+        words = F.transform(cased, lambda w: F.struct(
+            w["token"].alias("token"), w["low"].alias("low"),
+            tag(w["token"], w["low"], w["i"]).alias("tag")))
         return F.struct(s.alias("sentence"), utf16_length(s).alias("length"),
                         words.alias("words"))
 
-    return F.transform(sentences(text), sentence_struct)
+    with_words = F.transform(sentences(text), sentence_struct)
+    return F.transform(with_words, lambda s: F.struct(
+        s["sentence"].alias("sentence"), s["length"].alias("length"),
+        F.transform(s["words"], lambda w: w["low"]).alias("low"),
+        s["words"].alias("words")))
 
 
 def content_lemmas(annotation: Column) -> Column:
     """Distinct lemmas of the content words of all sentences, sorted by code point."""
     per_sentence = F.transform(annotation, lambda s: F.transform(
         F.filter(s["words"], lambda w: is_content_tag(w["tag"])),
-        lambda w: lemma(w["token"], w["tag"])))
+        lambda w: lemma(w["token"], w["tag"], w["low"])))
     return F.array_sort(F.array_distinct(F.flatten(per_sentence)))
 
 
@@ -185,7 +204,7 @@ def sentence_classes(annotation: Column) -> Column:
     """``array<struct<length, neg_index, class>>`` for each sentence."""
     return F.transform(annotation, lambda s, i: F.struct(
         s["length"].alias("length"), (-i).alias("neg_index"),
-        sentence_class(F.transform(s["words"], lambda w: w["token"])).alias("class")))
+        sentence_class(s["low"]).alias("class")))
 
 
 def longest_sentence_class(classes: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomood.functions import text as tx
+from geomood.operators.parallel import spread_for_cpu
 
 ANN = "_annotation"
 CLASSES = "_classes"
@@ -30,7 +31,7 @@ def enrich(posts: DataFrame, text_col: str = "text", tokens_col: str = "tokens",
     without sentences gets 0.0.  Other columns are untouched.
     """
     cols = posts.columns
-    annotated = posts.withColumn(ANN, tx.annotate(F.col(text_col)))
+    annotated = spread_for_cpu(posts).withColumn(ANN, tx.annotate(F.col(text_col)))
     scored = annotated.withColumn(CLASSES, tx.sentence_classes(F.col(ANN)))
     existing = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
     out = scored.withColumns({
@@ -100,7 +101,7 @@ def sentence_sentiment(corpus_df: DataFrame) -> DataFrame:
     return sents.select(
         "id", (F.col("spos") + 1).cast("int").alias("sentence_no"),
         F.col("s.sentence").alias("sentence"),
-        tx.sentence_class(F.transform("s.words", lambda w: w["token"])).alias("class"))
+        tx.sentence_class(F.col("s.low")).alias("class"))
 
 
 def post_sentiment(corpus_df: DataFrame) -> DataFrame:
