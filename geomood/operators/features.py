@@ -101,3 +101,22 @@ def one_row_per_fid(features: DataFrame) -> DataFrame:
     return (features.groupBy("fid").agg(F.min(key).alias("_best"))
             .select("fid", *[F.col(f"_best.{c}").alias(c) for c in cols if c != "fid"])
             .select(*cols))
+
+
+def merge_posts(stored: DataFrame, new: DataFrame, key: str = "fid",
+                day: str = "day") -> tuple[DataFrame, DataFrame]:
+    """Rows and days to rewrite so that each key has exactly one row, new rows winning.
+
+    ``new`` holds one row per key.  A day must be rewritten when it holds a
+    stored row whose key is new, or whose key has several stored rows (those
+    are compacted to one survivor), or when a new row lands in it.  Returns
+    ``(rows_for_those_days, those_days)``; all other days stay as they are.
+    """
+    repeated = (stored.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(key))
+    changing = new.select(key).unionByName(repeated)
+    days = (stored.join(changing, key, "left_semi").select(day)
+            .unionByName(new.select(day)).distinct())
+    in_days = stored.join(days, stored[day].eqNullSafe(days[day]), "left_semi")
+    kept = one_row_per_fid(in_days.join(new.select(key), key, "left_anti"))
+    return kept.unionByName(new.select(*kept.columns)), days

@@ -34,6 +34,10 @@ STATUS = T.StructType([
 
 STATUS_COLUMNS = [f.name for f in STATUS.fields]
 
+# Stored raw statuses keep microsecond arrival times in their JSON text.
+JSON_TIMESTAMP_WRITE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+JSON_TIMESTAMP_READ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+
 # Typed post: the unit of enrichment.
 POST = T.StructType([
     T.StructField("id", T.StringType()),

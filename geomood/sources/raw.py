@@ -34,7 +34,7 @@ def read_status_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     return (spark.read.schema(schemas.STATUS)
             .option("mode", "PERMISSIVE")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+            .option("timestampFormat", schemas.JSON_TIMESTAMP_READ)
             .json(path))
 
 
@@ -74,3 +74,9 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``line``."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def write_status_archive(statuses: DataFrame, path: str) -> None:
+    """Store raw statuses as JSON lines that ``read_status_archive`` reads back exactly."""
+    (statuses.write.mode("overwrite")
+     .option("timestampFormat", schemas.JSON_TIMESTAMP_WRITE).json(path))
