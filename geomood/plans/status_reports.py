@@ -149,3 +149,100 @@ def status_reports(statuses: DataFrame) -> DataFrame:
     """Geotagged statuses rendered as the seven-line report record."""
     posts = st.enriched_geotagged_posts(statuses)
     return ft.posts_report(posts).select(F.col("id").cast("long").alias("id"), "report")
+
+
+# ---- reference SQL (DuckDB) over the same tables, used by the tests ----------
+
+_GEO_SQL = ("(coalesce(len(geo.coordinates) >= 2, false) "
+            "AND geo.coordinates[1] IS NOT NULL AND geo.coordinates[2] IS NOT NULL)")
+_TS_SQL = ("CASE WHEN regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
+           "(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \\d{2} \\d{2}:\\d{2}:\\d{2} "
+           "\\+0000 \\d{4}') THEN try_strptime(created_at, '%a %b %d %H:%M:%S +0000 %Y') END")
+_FIRST_SQL = ("(SELECT * FROM statuses QUALIFY row_number() OVER "
+              "(PARTITION BY id ORDER BY received_at) = 1)")
+
+GEOTAGGED_STATUSES_SQL = f"SELECT * FROM statuses WHERE {_GEO_SQL}"
+
+ENGLISH_GEOTAGGED_STATUSES_SQL = "SELECT * FROM statuses WHERE lang = 'en' AND geo IS NOT NULL"
+
+POSTS_FROM_STATUSES_SQL = f"""
+SELECT CAST(id AS VARCHAR) AS id, {_TS_SQL} AS ts,
+       CASE WHEN {_GEO_SQL} THEN geo.coordinates[1] END AS lat,
+       CASE WHEN {_GEO_SQL} THEN geo.coordinates[2] END AS lon,
+       text, CAST([] AS VARCHAR[]) AS tokens, 0.0::DOUBLE AS sentiment
+FROM statuses"""
+
+STATUS_DEDUP_SQL = f"SELECT * FROM {_FIRST_SQL}"
+
+STATUS_REJECTS_SQL = f"""
+SELECT id, received_at, reason FROM (
+  SELECT id, received_at,
+         CASE WHEN NOT {_GEO_SQL} THEN 'no_location'
+              WHEN ({_TS_SQL}) IS NULL THEN 'bad_time'
+              WHEN text IS NULL THEN 'no_text' END AS reason
+  FROM statuses) WHERE reason IS NOT NULL"""
+
+LATE_STATUS_REPORT_SQL = f"""
+SELECT id, ts, received_at, CAST(floor(epoch_us(received_at) / 1e6 - epoch_us(ts) / 1e6) AS BIGINT)
+       AS delay_seconds
+FROM (SELECT id, ({_TS_SQL}) AT TIME ZONE 'UTC' AS ts, received_at FROM statuses)
+WHERE ts IS NOT NULL AND epoch_us(received_at) - epoch_us(ts) > 3600000000"""
+
+HASHTAG_DAILY_COUNTS_SQL = f"""
+SELECT day, hashtag, count(*) AS statuses FROM (
+  SELECT DISTINCT id, CAST({_TS_SQL} AS DATE) AS day, unnest(list_distinct(
+         list_transform(regexp_extract_all(text, '#[\\p{{L}}\\p{{N}}_]+'), lambda h: lower(h)))) AS hashtag
+  FROM {_FIRST_SQL} WHERE ({_TS_SQL}) IS NOT NULL)
+GROUP BY day, hashtag"""
+
+MENTION_COUNTS_SQL = f"""
+SELECT mention, count(*) AS statuses, count(DISTINCT user_id) AS authors FROM (
+  SELECT DISTINCT id, "user".id AS user_id, unnest(list_distinct(
+         list_transform(regexp_extract_all(coalesce(text, ''), '@[\\p{{L}}\\p{{N}}_]+'),
+                        lambda m: lower(m)))) AS mention
+  FROM {_FIRST_SQL})
+GROUP BY mention"""
+
+USER_DAILY_ACTIVITY_SQL = f"""
+SELECT "user".id AS user_id, CAST({_TS_SQL} AS DATE) AS day, count(*) AS statuses,
+       count(*) FILTER (WHERE {_GEO_SQL}) AS geotagged
+FROM {_FIRST_SQL} WHERE ({_TS_SQL}) IS NOT NULL
+GROUP BY 1, 2"""
+
+TOP_POSTERS_SQL = f"""
+WITH f AS {_FIRST_SQL},
+per_user AS (SELECT "user".id AS user_id, count(*) AS statuses FROM f GROUP BY 1),
+names AS (SELECT "user".id AS user_id, "user".screen_name AS screen_name, count(*) AS n
+          FROM f WHERE "user".screen_name IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT user_id, screen_name FROM names
+         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, screen_name) = 1)
+SELECT CAST(row_number() OVER (ORDER BY statuses DESC, p.user_id) AS INTEGER) AS rank,
+       p.user_id, b.screen_name, p.statuses
+FROM per_user p LEFT JOIN best b USING (user_id)
+ORDER BY statuses DESC, p.user_id LIMIT 20"""
+
+HOURLY_POST_VOLUME_SQL = f"""
+SELECT date_trunc('hour', {_TS_SQL}) AS hour, count(*) AS statuses,
+       count(*) FILTER (WHERE {_GEO_SQL}) AS geotagged,
+       count(*) FILTER (WHERE lang = 'en') AS english
+FROM {_FIRST_SQL} WHERE ({_TS_SQL}) IS NOT NULL
+GROUP BY 1"""
+
+_SENTENCES_SQL = r"""
+SELECT id, CAST(i AS INTEGER) AS sentence_no, l[i] AS sentence FROM (
+  SELECT id, list_filter(list_transform(
+           string_split(regexp_replace(text, '([.!?])[ \t\n\r\f]+', '\1' || chr(1), 'g'), chr(1)),
+           lambda x: regexp_replace(x, '^[ \t\n\r\f]+|[ \t\n\r\f]+$', '', 'g')),
+         lambda x: x <> '') AS l
+  FROM (SELECT DISTINCT id, text FROM statuses WHERE text IS NOT NULL)) s,
+  range(1, len(l) + 1) t(i)"""
+
+CORPUS_SENTENCES_SQL = _SENTENCES_SQL
+
+CORPUS_TOKENS_SQL = rf"""
+SELECT id, sentence_no, CAST(j AS INTEGER) AS token_no, toks[j] AS token FROM (
+  SELECT id, sentence_no, regexp_extract_all(
+           replace(replace(replace(replace(sentence, '&amp;', '&'), '&lt;', '<'), '&gt;', '>'),
+                   '&quot;', '"'),
+           'https?://[^\s]+|[@#][\p{{L}}\p{{N}}_]+|[\p{{L}}\p{{N}}]+(?:[''’-][\p{{L}}\p{{N}}]+)*') AS toks
+  FROM ({_SENTENCES_SQL})) s, range(1, len(toks) + 1) t(j)"""
