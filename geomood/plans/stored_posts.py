@@ -106,3 +106,87 @@ def sentiment_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg(F.col("sentiment").try_cast("double")).alias("mean_sentiment"),
                  F.avg("distance_km").alias("mean_distance_km"))
             .where(F.col("band").isNotNull()))
+
+
+# ---- reference SQL (DuckDB) over the same tables, used by the tests ----------
+
+_STORED_SQL = """(SELECT * FROM post_features QUALIFY row_number() OVER (
+    PARTITION BY fid ORDER BY TRY_CAST("timestamp" AS TIMESTAMPTZ), text, tokens, sentiment,
+    "timestamp", location, lat, lon, day) = 1)"""
+
+_TERMS_SQL = f"(SELECT fid, day, CAST(json(tokens) AS VARCHAR[]) AS terms FROM {_STORED_SQL})"
+
+POST_TABLE_DEDUP_SQL = f"SELECT * FROM {_STORED_SQL}"
+
+TERM_COUNTS_SQL = f"""
+SELECT term, count(*) AS occurrences, count(DISTINCT fid) AS posts
+FROM (SELECT fid, unnest(terms) AS term FROM {_TERMS_SQL})
+GROUP BY term"""
+
+DAILY_TOP_TERMS_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, term, posts FROM (
+  SELECT day, term, posts, row_number() OVER (PARTITION BY day ORDER BY posts DESC, term) AS rank
+  FROM (SELECT day, term, count(*) AS posts
+        FROM (SELECT DISTINCT fid, day, unnest(terms) AS term FROM {_TERMS_SQL})
+        GROUP BY day, term))
+WHERE rank <= 10"""
+
+POST_TFIDF_SQL = f"""
+WITH t AS {_TERMS_SQL},
+n AS (SELECT count(*) AS n FROM t),
+tf AS (SELECT fid, term, count(*) / any_value(len) AS tf
+       FROM (SELECT fid, len(terms) AS len, unnest(terms) AS term FROM t WHERE len(terms) > 0)
+       GROUP BY fid, term),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+SELECT fid, term, tf, ln(n.n / df.df) AS idf, tf * ln(n.n / df.df) AS tfidf
+FROM tf JOIN df USING (term), n"""
+
+TERM_COOCCURRENCE_SQL = f"""
+WITH d AS (SELECT DISTINCT fid, unnest(terms) AS term FROM {_TERMS_SQL})
+SELECT a.term AS term_a, b.term AS term_b, count(*) AS posts
+FROM d a JOIN d b ON a.fid = b.fid AND a.term < b.term
+GROUP BY 1, 2 HAVING count(*) >= 5"""
+
+DAILY_SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT day, sentiment, posts, posts / sum(posts) OVER (PARTITION BY day) AS share
+FROM (SELECT day, TRY_CAST(sentiment AS DOUBLE) AS sentiment, count(*) AS posts
+      FROM {_STORED_SQL} GROUP BY 1, 2)"""
+
+AREA_DAILY_SENTIMENT_SQL = f"""
+SELECT day, CAST(floor(lat * 10) AS INTEGER) AS cell_y, CAST(floor(lon * 10) AS INTEGER) AS cell_x,
+       count(*) AS posts, avg(TRY_CAST(sentiment AS DOUBLE)) AS mean_sentiment
+FROM {_STORED_SQL} GROUP BY 1, 2, 3"""
+
+_STATION_DAYS_SQL = r"""(
+  SELECT w.station_id, TRY_STRPTIME(w.date, '%Y-%m-%d')::DATE AS day,
+         s.lat, s.lon,
+         CASE WHEN w.max_temp = 'Calm' THEN 0.0 ELSE TRY_CAST(w.max_temp AS DOUBLE) END AS max_temperature,
+         CASE WHEN w.rainfall = 'Calm' THEN 0.0 ELSE TRY_CAST(w.rainfall AS DOUBLE) END AS rainfall
+  FROM weather_rows w JOIN (
+    SELECT DISTINCT id,
+           TRY_CAST(regexp_replace("lat", '^[ \t\r\n\f]+|[ \t\r\n\f]+$', '', 'g') AS DOUBLE) AS lat,
+           TRY_CAST(regexp_replace("lon", '^[ \t\r\n\f]+|[ \t\r\n\f]+$', '', 'g') AS DOUBLE) AS lon
+    FROM (SELECT DISTINCT * FROM stations)) s ON w.station_id = s.id
+  WHERE regexp_full_match(w.date, '\d{4}-\d{1,2}-\d{1,2}'))"""
+
+POST_NEAREST_STATION_WEATHER_SQL = f"""
+WITH sd AS (SELECT * FROM {_STATION_DAYS_SQL}
+            WHERE day IS NOT NULL AND max_temperature IS NOT NULL AND rainfall IS NOT NULL),
+p AS (SELECT fid, day, lat, lon FROM {_STORED_SQL})
+SELECT fid, day, station_id, distance_km, max_temperature, rainfall FROM (
+  SELECT p.fid, p.day, sd.station_id, sd.max_temperature, sd.rainfall,
+         2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin((radians(sd.lat) - radians(p.lat)) / 2), 2)
+           + cos(radians(p.lat)) * cos(radians(sd.lat))
+             * pow(sin((radians(sd.lon) - radians(p.lon)) / 2), 2)))) AS distance_km
+  FROM p JOIN sd ON p.day = sd.day)
+QUALIFY row_number() OVER (PARTITION BY fid ORDER BY distance_km, station_id) = 1"""
+
+SENTIMENT_BY_WEATHER_BAND_SQL = f"""
+WITH near AS ({POST_NEAREST_STATION_WEATHER_SQL})
+SELECT band, count(*) AS posts, avg(TRY_CAST(s.sentiment AS DOUBLE)) AS mean_sentiment,
+       avg(distance_km) AS mean_distance_km
+FROM (SELECT *, CASE WHEN rainfall = 0 THEN 'dry' WHEN rainfall > 0 AND rainfall <= 5 THEN 'light'
+                     WHEN rainfall > 5 THEN 'wet' END AS band FROM near) n
+JOIN {_STORED_SQL} s USING (fid)
+WHERE band IS NOT NULL GROUP BY band"""
