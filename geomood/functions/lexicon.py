@@ -126,6 +126,9 @@ NEGATION_SPAN = 3
 CONTENT_TAGS = ["FW", "JJ", "JJR", "JJS", "NN", "NNS", "NNP", "NNPS", "RB", "RP",
                 "VB", "VBD", "VBG", "VBN", "VBP", "VBZ", "WRB"]
 
+# Closed-class words whose tag is not a content tag.
+NON_CONTENT_WORDS = sorted(w for w, t in CLOSED_CLASS_TAGS.items() if t not in CONTENT_TAGS)
+
 # The 45 tags of the Penn Treebank tag set.
 PENN_TAGS = ["CC", "CD", "DT", "EX", "FW", "IN", "JJ", "JJR", "JJS", "LS", "MD",
              "NN", "NNS", "NNP", "NNPS", "PDT", "POS", "PRP", "PRP$", "RB", "RBR",

@@ -148,6 +148,16 @@ def is_content_tag(token_tag: Column) -> Column:
     return token_tag.isin(*lexicon.CONTENT_TAGS)
 
 
+def is_content_token(token: Column, low: Column) -> Column:
+    """Same answer as ``is_content_tag(tag(...))`` without computing the tag.
+
+    Only closed-class words and numbers get non-content tags; URLs,
+    mentions and hashtags are nouns, and every suffix rule gives a content
+    tag.
+    """
+    return _is_special(token) | (~token.rlike(r"^\p{N}+$") & ~low.isin(*lexicon.NON_CONTENT_WORDS))
+
+
 def sentence_class(low_tokens: Column) -> Column:
     """Sentiment class 0..4 of a sentence from its lower-case tokens.
 
@@ -169,35 +179,30 @@ def sentence_class(low_tokens: Column) -> Column:
 
 
 def annotate(text: Column) -> Column:
-    """Per-sentence annotation of a text.
+    """Per-sentence parts of a text.
 
-    ``array<struct<sentence, length, low: array<string>,
-    words: array<struct<token, low, tag>>>>`` with ``length`` in UTF-16
-    units.  Lemmas and classes are derived from this in a following
-    projection so that the array is built once.
+    ``array<struct<sentence, length, tokens: array<string>, low: array<string>>>``
+    with ``length`` in UTF-16 units.  Lemmas and classes are derived from
+    this in a following projection so that the array is built once.
     """
     def sentence_struct(s: Column) -> Column:
-        cased = F.transform(tokens(s), lambda t, i: F.struct(
-            t.alias("token"), F.lower(t).alias("low"), i.alias("i")))
-        words = F.transform(cased, lambda w: F.struct(
-            w["token"].alias("token"), w["low"].alias("low"),
-            tag(w["token"], w["low"], w["i"]).alias("tag")))
+        toks = tokens(s)
         return F.struct(s.alias("sentence"), utf16_length(s).alias("length"),
-                        words.alias("words"))
+                        toks.alias("tokens"), F.transform(toks, lambda t: F.lower(t)).alias("low"))
 
-    with_words = F.transform(sentences(text), sentence_struct)
-    return F.transform(with_words, lambda s: F.struct(
-        s["sentence"].alias("sentence"), s["length"].alias("length"),
-        F.transform(s["words"], lambda w: w["low"]).alias("low"),
-        s["words"].alias("words")))
+    return F.transform(sentences(text), sentence_struct)
 
 
 def content_lemmas(annotation: Column) -> Column:
     """Distinct lemmas of the content words of all sentences, sorted by code point."""
-    per_sentence = F.transform(annotation, lambda s: F.transform(
-        F.filter(s["words"], lambda w: is_content_tag(w["tag"])),
-        lambda w: lemma(w["token"], w["tag"], w["low"])))
-    return F.array_sort(F.array_distinct(F.flatten(per_sentence)))
+    def sentence_lemmas(s: Column) -> Column:
+        words = F.transform(s["tokens"], lambda t, i: F.struct(
+            t.alias("token"), s["low"][i].alias("low"), i.alias("i")))
+        content = F.filter(words, lambda w: is_content_token(w["token"], w["low"]))
+        return F.transform(content, lambda w: lemma(
+            w["token"], tag(w["token"], w["low"], w["i"]), w["low"]))
+
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(annotation, sentence_lemmas))))
 
 
 def sentence_classes(annotation: Column) -> Column:

@@ -50,28 +50,44 @@ def _annotated(corpus_df: DataFrame) -> DataFrame:
     return corpus_df.select("id", tx.annotate(F.col("text")).alias(ANN))
 
 
+def _explode_numbered(df: DataFrame, keep: list[str], array_col: str, pos: str, value: str) -> DataFrame:
+    """``posexplode`` that keeps the array expression above any shuffle.
+
+    A plain ``posexplode`` lets the optimizer infer ``size(array) > 0`` and
+    push it below the de-duplicating aggregate, which would evaluate the
+    annotation twice; the outer form with an explicit filter does not.
+    """
+    return (df.select(*keep, F.posexplode_outer(array_col).alias(pos, value))
+            .where(F.col(value).isNotNull()))
+
+
 def corpus_sentences(corpus_df: DataFrame) -> DataFrame:
     """``(id, sentence_no, sentence)``, numbered from 1."""
-    return (corpus_df.select("id", F.posexplode(tx.sentences(F.col("text"))).alias("pos", "sentence"))
-            .select("id", (F.col("pos") + 1).cast("int").alias("sentence_no"), "sentence"))
+    sents = _explode_numbered(corpus_df.select("id", tx.sentences(F.col("text")).alias("_s")),
+                              ["id"], "_s", "pos", "sentence")
+    return sents.select("id", (F.col("pos") + 1).cast("int").alias("sentence_no"), "sentence")
 
 
-def _words(corpus_df: DataFrame) -> DataFrame:
-    sents = (_annotated(corpus_df)
-             .select("id", F.posexplode(ANN).alias("spos", "s")))
-    return (sents.select("id", (F.col("spos") + 1).cast("int").alias("sentence_no"),
-                         F.posexplode("s.words").alias("tpos", "w"))
-            .select("id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"),
-                    F.col("w.token").alias("token"), F.col("w.tag").alias("tag")))
+def _words(corpus_df: DataFrame, content_only: bool = False) -> DataFrame:
+    """One row per token with its tag, computed after exploding."""
+    sents = _explode_numbered(corpus_df.select("id", tx.sentences(F.col("text")).alias("_s")),
+                              ["id"], "_s", "spos", "sentence")
+    toks = _explode_numbered(sents.select("id", (F.col("spos") + 1).cast("int").alias("sentence_no"),
+                                          tx.tokens(F.col("sentence")).alias("_t")),
+                             ["id", "sentence_no"], "_t", "tpos", "token")
+    if content_only:
+        toks = toks.where(tx.is_content_token(F.col("token"), F.lower("token")))
+    return toks.select("id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"),
+                       "token", tx.tag(F.col("token"), F.lower("token"), F.col("tpos")).alias("tag"))
 
 
 def corpus_tokens(corpus_df: DataFrame) -> DataFrame:
     """``(id, sentence_no, token_no, token)``, both numbers from 1."""
-    sents = corpus_sentences(corpus_df)
-    return (sents.select("id", "sentence_no",
-                         F.posexplode(tx.tokens(F.col("sentence"))).alias("tpos", "token"))
-            .select("id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"),
-                    "token"))
+    sents = corpus_sentences(corpus_df).select("id", "sentence_no",
+                                               tx.tokens(F.col("sentence")).alias("_t"))
+    toks = _explode_numbered(sents, ["id", "sentence_no"], "_t", "tpos", "token")
+    return toks.select("id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"),
+                       "token")
 
 
 def corpus_pos_tags(corpus_df: DataFrame) -> DataFrame:
@@ -81,13 +97,14 @@ def corpus_pos_tags(corpus_df: DataFrame) -> DataFrame:
 
 def content_words(corpus_df: DataFrame) -> DataFrame:
     """Tokens whose tag marks a content word."""
-    return _words(corpus_df).where(tx.is_content_tag(F.col("tag")))
+    return _words(corpus_df, content_only=True)
 
 
 def corpus_lemmas(corpus_df: DataFrame) -> DataFrame:
     """Content words with their lower-case lemma."""
     return content_words(corpus_df).select(
-        "id", "sentence_no", "token_no", tx.lemma(F.col("token"), F.col("tag")).alias("lemma"))
+        "id", "sentence_no", "token_no",
+        tx.lemma(F.col("token"), F.col("tag"), F.lower("token")).alias("lemma"))
 
 
 def post_terms(corpus_df: DataFrame) -> DataFrame:
@@ -97,11 +114,12 @@ def post_terms(corpus_df: DataFrame) -> DataFrame:
 
 def sentence_sentiment(corpus_df: DataFrame) -> DataFrame:
     """Each corpus sentence with its class 0..4."""
-    sents = _annotated(corpus_df).select("id", F.posexplode(ANN).alias("spos", "s"))
+    sents = _explode_numbered(corpus_df.select("id", tx.sentences(F.col("text")).alias("_s")),
+                              ["id"], "_s", "spos", "sentence")
+    low = F.transform(tx.tokens(F.col("sentence")), lambda t: F.lower(t))
     return sents.select(
-        "id", (F.col("spos") + 1).cast("int").alias("sentence_no"),
-        F.col("s.sentence").alias("sentence"),
-        tx.sentence_class(F.col("s.low")).alias("class"))
+        "id", (F.col("spos") + 1).cast("int").alias("sentence_no"), "sentence",
+        tx.sentence_class(low).alias("class"))
 
 
 def post_sentiment(corpus_df: DataFrame) -> DataFrame:

@@ -110,11 +110,7 @@ def weather_to_json(obs: DataFrame) -> DataFrame:
     return obs.select("station_id", "date", F.to_json(doc).alias("json"))
 
 
-def parse_weather_docs(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse weather JSON lines and record the first failed test."""
-    v = J.parse(F.regexp_replace(F.col(line_col), r"^[ \t\n\r\f]+|[ \t\n\r\f]+$", ""))
-    parsed = lines.withColumn("_doc", v)
-    d = F.col("_doc")
+def _doc_checks(d: Column) -> Column:
     measures_ok = F.lit(True)
     for key in ("maxTemperature", "rainfall", "maxwindspeed", "mslp"):
         measures_ok = measures_ok & J.is_number_or_numeric_string(d, f"$.value.{key}")
@@ -123,7 +119,16 @@ def parse_weather_docs(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .when(~J.is_string(d, "$.key[0]"), "bad_key")
               .when(~J.is_number_pair(d, "$.value.location"), "bad_location")
               .when(~measures_ok, "bad_measure"))
-    return parsed.withColumn("_reason", reason)
+    return F.struct(d.alias("doc"), reason.alias("reason"))
+
+
+def parse_weather_docs(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Parse weather JSON lines once and record the first failed test."""
+    text = F.regexp_replace(F.col(line_col), r"^[ \t\n\r\f]+|[ \t\n\r\f]+$", "")
+    checked = J.bind(J.parse(text), _doc_checks)
+    return (lines.withColumn("_checked", checked)
+            .withColumns({"_doc": F.col("_checked.doc"), "_reason": F.col("_checked.reason")})
+            .drop("_checked"))
 
 
 def weather_from_json(lines: DataFrame) -> DataFrame:
