@@ -1,11 +1,20 @@
-"""Global ordering without a single-task window.
+"""Global numbering without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one
-task.  ``with_sequence`` instead range-partitions and sorts the rows, counts
-each partition (one row per partition, so the count table is bounded by the
-partition count), turns the counts into offsets, and adds the offset to each
-row's position inside its partition.  Both branches read the same shuffle
-output, which Spark reuses, so positions and counts agree.
+task.  ``with_sequence`` numbers rows 1..n in a key order instead by
+
+1. collapsing identical rows to one row with a copy count (combined
+   map-side, so a hot group of copies costs one row per partition),
+2. choosing bucket boundaries from a bounded sample of the keys, sorted by
+   Spark and brought to the driver (at most ``samples_per_bucket`` rows per
+   bucket),
+3. numbering rows inside each bucket with a window partitioned by bucket,
+4. adding the number of rows in all earlier buckets (one row per bucket,
+   broadcast), and
+5. expanding each collapsed row back into its copies.
+
+Every step depends only on row contents, so recomputing any part after a
+lost executor gives the same numbers.
 """
 
 from __future__ import annotations
@@ -14,22 +23,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_sequence(df: DataFrame, order: list[Column], name: str = "seq",
-                  partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order``; ties between identical rows are arbitrary."""
+def _key(order: list[str]) -> Column:
+    return F.struct(*[F.col(c) for c in order])
+
+
+def _boundaries(rows: DataFrame, order: list[str], buckets: int,
+                samples_per_bucket: int) -> list:
+    total = rows.count()
+    if total == 0 or buckets <= 1:
+        return []
+    fraction = min(1.0, buckets * samples_per_bucket / total)
+    sample = (rows.select(*order).sample(False, fraction, seed=17)
+              .orderBy(*[F.col(c).asc_nulls_first() for c in order]).collect())
+    if not sample:
+        return []
+    step = max(1, len(sample) // buckets)
+    return [tuple(r) for r in sample[step::step]][:buckets - 1]
+
+
+def with_sequence(df: DataFrame, order: list[str], name: str = "seq",
+                  buckets: int | None = None, samples_per_bucket: int = 20) -> DataFrame:
+    """Add ``name`` = 1..n following ascending ``order`` columns, nulls first.
+
+    Rows equal in every column may take either of their positions.
+    """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    out = ranged.join(F.broadcast(offsets), "_pid")
-    seq = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1
-    return (out.withColumn(name, seq.cast("long"))
-            .drop("_pid", "_pos", "_offset")
-            .sortWithinPartitions(name))
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    bounds = _boundaries(copies, order, n, samples_per_bucket)
+    if bounds:
+        types = {f.name: f.dataType for f in df.schema.fields}
+        literal = F.array(*[F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(b, order)])
+                            for b in bounds])
+        key = _key(order)
+        bucket = F.size(F.filter(literal, lambda b: b <= key))
+    else:
+        bucket = F.lit(0)
+    keyed = copies.withColumn("_bucket", bucket)
+    sizes = keyed.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
+    offsets = sizes.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
+                                   .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(
+        *[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    placed = keyed.withColumn("_before", F.sum("_copies").over(within) - F.col("_copies"))
+    first = F.col("_offset") + F.col("_before") + 1
+    out = (placed.join(F.broadcast(offsets), "_bucket")
+           .withColumn(name, F.explode(F.sequence(first, first + F.col("_copies") - 1))))
+    return out.select(name, *cols)

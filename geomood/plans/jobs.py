@@ -91,12 +91,12 @@ def run_georeference_job(spark: SparkSession, weather: DataFrame, stations: Data
 def export_view(statuses: DataFrame, path: str) -> None:
     """Write the time-keyed view rows in ascending time order, one JSON object per line.
 
-    Part files follow the range partitions, so reading them in name order
-    gives the rows in ``seq`` order.
+    A global sort range-partitions the rows, so reading the part files in
+    name order gives the rows in ``seq`` order.
     """
     rows = views.view_by_timestamp(statuses)
     doc = F.to_json(F.struct("id", "key", "value"))
-    rows.select(doc.alias("json")).write.mode("overwrite").text(path)
+    rows.orderBy("seq").select(doc.alias("json")).write.mode("overwrite").text(path)
 
 
 def export_lines(df: DataFrame, column: str, path: str) -> None:
