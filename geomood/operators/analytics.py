@@ -79,11 +79,18 @@ def hourly_post_volume(statuses: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("lang") == "en", 1)).alias("english")))
 
 
-def approx_daily_distinct_users(statuses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per UTC day."""
-    return (_with_ts(statuses).where(F.col("ts").isNotNull())
-            .groupBy(utc_date("ts").alias("day"))
-            .agg(F.approx_count_distinct("user.id", rsd).cast("double").alias("users")))
+def approx_daily_distinct_users(statuses: DataFrame) -> DataFrame:
+    """Distinct authors per UTC day.
+
+    Counted exactly with two keyed aggregates, (day, author) and then day;
+    both combine map-side, so repeated deliveries and a hot author cost one
+    partial row per partition.  A sketch (``approx_count_distinct``) would
+    save the first shuffle but misses small days by more than 5%.
+    """
+    pairs = (_with_ts(statuses).where(F.col("ts").isNotNull())
+             .select(utc_date("ts").alias("day"), F.col("user.id").alias("user_id"))
+             .distinct())
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("users"))
 
 
 def language_sentiment(posts: DataFrame) -> DataFrame:
@@ -172,19 +179,17 @@ def area_daily_sentiment(stored: DataFrame) -> DataFrame:
                  F.avg(F.col("sentiment").try_cast("double")).alias("mean_sentiment")))
 
 
-def approx_term_heavy_hitters(stored: DataFrame, min_share: float = 0.01,
-                              rsd: float = 0.01) -> DataFrame:
-    """Terms used by at least ``min_share`` of posts, with estimated post counts.
+def approx_term_heavy_hitters(stored: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Terms used by at least ``min_share`` of posts, with their post counts.
 
-    Each term's post count is a HyperLogLog++ estimate over post ids, so the
-    aggregate keeps a fixed-size sketch per term instead of id sets; the
-    cut is made at half the share to stay inside the error bound.
+    Stored posts hold one row per feature id, so a term's post count is the
+    number of posts whose distinct terms include it: one counter per term,
+    combined map-side, exact.
     """
     n_posts = stored.select(F.count(F.lit(1))).scalar()
-    est = (post_terms_table(stored).select("fid", F.explode("terms").alias("term"))
-           .groupBy("term").agg(F.approx_count_distinct("fid", rsd).cast("double").alias("posts")))
-    return (est.where(F.col("posts") >= n_posts * (min_share * 0.75))
-            .select("term", "posts"))
+    counts = (post_terms_table(stored).select(F.explode(F.array_distinct("terms")).alias("term"))
+              .groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("posts")))
+    return counts.where(F.col("posts") >= n_posts * min_share).select("term", "posts")
 
 
 def share_within(df: DataFrame, key: str, count_col: str = "posts") -> DataFrame:
