@@ -190,3 +190,35 @@ FROM (SELECT *, CASE WHEN rainfall = 0 THEN 'dry' WHEN rainfall > 0 AND rainfall
                      WHEN rainfall > 5 THEN 'wet' END AS band FROM near) n
 JOIN {_STORED_SQL} s USING (fid)
 WHERE band IS NOT NULL GROUP BY band"""
+
+
+def term_sentiment(spark: SparkSession, data_dir: str, min_posts: int = 5) -> DataFrame:
+    """Mean stored sentiment of the posts using each term, for terms in ``min_posts`` posts."""
+    stored = stored_posts(spark, data_dir)
+    per_post = stored.select(F.explode(F.array_distinct(F.from_json("tokens", "array<string>")))
+                             .alias("term"), F.col("sentiment").try_cast("double").alias("s"))
+    return (per_post.groupBy("term")
+            .agg(F.count(F.lit(1)).alias("posts"), F.avg("s").alias("mean_sentiment"))
+            .where(F.col("posts") >= min_posts))
+
+
+def sentiment_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored post sentiment by the nearest station's same-day maximum temperature band."""
+    posts = stored_posts(spark, data_dir)
+    near = post_nearest_station_weather(spark, data_dir)
+    band = (F.when(F.col("max_temperature") < 15, "cool")
+            .when(F.col("max_temperature") < 25, "mild")
+            .when(F.col("max_temperature") < 35, "warm")
+            .otherwise("hot"))
+    return (near.join(posts.select("fid", "sentiment"), "fid")
+            .groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.avg(F.col("sentiment").try_cast("double")).alias("mean_sentiment"),
+                 F.avg("max_temperature").alias("mean_max_temperature")))
+
+
+TERM_SENTIMENT_SQL = f"""
+SELECT term, count(*) AS posts, avg(TRY_CAST(sentiment AS DOUBLE)) AS mean_sentiment
+FROM (SELECT DISTINCT fid, sentiment, unnest(CAST(json(tokens) AS VARCHAR[])) AS term
+      FROM {_STORED_SQL})
+GROUP BY term HAVING count(*) >= 5"""
