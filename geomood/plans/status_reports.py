@@ -72,24 +72,33 @@ def posts_to_features_of(statuses: DataFrame) -> DataFrame:
     return ft.posts_to_features(st.posts_from_statuses(st.geotagged_statuses(statuses)))
 
 
+def _first(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """First deliveries, reading only the columns a report needs.
+
+    Repeated deliveries differ only in ``received_at``, so de-duplicating a
+    projection keeps the same rows and lets the scan prune the rest.
+    """
+    return st.first_deliveries(_statuses(spark, data_dir).select("id", "received_at", *cols))
+
+
 def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.hashtag_daily_counts(st.first_deliveries(_statuses(spark, data_dir)))
+    return analytics.hashtag_daily_counts(_first(spark, data_dir, "created_at", "text"))
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.mention_counts(st.first_deliveries(_statuses(spark, data_dir)))
+    return analytics.mention_counts(_first(spark, data_dir, "text", "user"))
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.user_daily_activity(st.first_deliveries(_statuses(spark, data_dir)))
+    return analytics.user_daily_activity(_first(spark, data_dir, "created_at", "user", "geo"))
 
 
 def top_posters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.top_posters(st.first_deliveries(_statuses(spark, data_dir)))
+    return analytics.top_posters(_first(spark, data_dir, "user"))
 
 
 def hourly_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.hourly_post_volume(st.first_deliveries(_statuses(spark, data_dir)))
+    return analytics.hourly_post_volume(_first(spark, data_dir, "created_at", "geo", "lang"))
 
 
 def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +108,7 @@ def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment class shares per language over enriched geotagged statuses."""
-    first = st.first_deliveries(_statuses(spark, data_dir))
+    first = _first(spark, data_dir, "created_at", "text", "lang", "geo")
     posts = st.enriched_geotagged_posts(first, keep=["lang"])
     return analytics.language_sentiment(posts).select("lang", "sentiment", "posts", "share")
 
