@@ -33,10 +33,12 @@ class ArchiveResult:
 
 
 def post_table(spark: SparkSession, root: str) -> FeatureTable:
+    """The post feature table stored under ``root``, keyed by ``fid``."""
     return FeatureTable(spark, root, schemas.POST_FEATURE)
 
 
 def weather_table(spark: SparkSession, root: str) -> FeatureTable:
+    """The geo-referenced weather table stored under ``root``, keyed by station and day."""
     from pyspark.sql import types as T
     schema = T.StructType([
         T.StructField("station_id", T.StringType()), T.StructField("date", T.StringType()),
@@ -100,4 +102,5 @@ def export_view(statuses: DataFrame, path: str) -> None:
 
 
 def export_lines(df: DataFrame, column: str, path: str) -> None:
+    """Replace ``path`` with one line per row of a text column (JSON exports use this)."""
     write_text_overwrite(df, path, column)

@@ -69,6 +69,7 @@ def posts_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_to_features_of(statuses: DataFrame) -> DataFrame:
+    """Geotagged statuses in the point-feature layout (tokens '[]', sentiment '0.0')."""
     return ft.posts_to_features(st.posts_from_statuses(st.geotagged_statuses(statuses)))
 
 
@@ -82,22 +83,27 @@ def _first(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 
 
 def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses per UTC day and lower-cased hashtag (first deliveries only)."""
     return analytics.hashtag_daily_counts(_first(spark, data_dir, "created_at", "text"))
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses and distinct authors per lower-cased mentioned handle."""
     return analytics.mention_counts(_first(spark, data_dir, "text", "user"))
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's statuses and geotagged statuses per UTC day."""
     return analytics.user_daily_activity(_first(spark, data_dir, "created_at", "user", "geo"))
 
 
 def top_posters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty authors with the most statuses, with their most used screen name."""
     return analytics.top_posters(_first(spark, data_dir, "user"))
 
 
 def hourly_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, geotagged statuses and English statuses per UTC hour."""
     return analytics.hourly_post_volume(_first(spark, data_dir, "created_at", "geo", "lang"))
 
 
@@ -123,34 +129,42 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct post text split into numbered sentences."""
     return corpus.corpus_sentences(_corpus(spark, data_dir))
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sentence split into numbered tokens; URLs, mentions and hashtags stay whole."""
     return corpus.corpus_tokens(_corpus(spark, data_dir))
 
 
 def corpus_pos_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus token with its Penn Treebank tag."""
     return corpus.corpus_pos_tags(_corpus(spark, data_dir))
 
 
 def content_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus tokens whose tag marks a content word."""
     return corpus.content_words(_corpus(spark, data_dir))
 
 
 def corpus_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content words with their lower-case dictionary form."""
     return corpus.corpus_lemmas(_corpus(spark, data_dir))
 
 
 def post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's distinct content-word lemmas in code-point order."""
     return corpus.post_terms(_corpus(spark, data_dir))
 
 
 def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus sentence with its sentiment class 0..4."""
     return corpus.sentence_sentiment(_corpus(spark, data_dir))
 
 
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's number of sentences and the class of its longest sentence."""
     return corpus.post_sentiment(_corpus(spark, data_dir))
 
 

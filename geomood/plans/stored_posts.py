@@ -23,22 +23,27 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post feature table compacted to one row per feature id."""
     return ft.one_row_per_fid(_features(spark, data_dir))
 
 
 def post_table_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post feature table compacted to one row per feature id."""
     return stored_posts(spark, data_dir)
 
 
 def posts_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored feature rows as typed posts."""
     return ft.posts_from_features(_features(spark, data_dir))
 
 
 def posts_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts as time-keyed JSON lines that the dump reader accepts."""
     return ft.posts_to_json(ft.posts_from_features(_features(spark, data_dir)))
 
 
 def posts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts rendered as the seven-line report record."""
     return ft.posts_report(ft.posts_from_features(_features(spark, data_dir)))
 
 
@@ -48,34 +53,42 @@ def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences and posts per stored term."""
     return analytics.term_counts(stored_posts(spark, data_dir))
 
 
 def daily_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms used by the most stored posts on each day."""
     return analytics.daily_top_terms(stored_posts(spark, data_dir))
 
 
 def post_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tf-idf of every term of every stored post."""
     return analytics.post_tfidf(stored_posts(spark, data_dir))
 
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct terms held together by at least five stored posts."""
     return analytics.term_cooccurrence(stored_posts(spark, data_dir))
 
 
 def daily_sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts per day and sentiment value, with the day's share."""
     return analytics.daily_sentiment_distribution(stored_posts(spark, data_dir))
 
 
 def area_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts and mean sentiment per tenth-of-a-degree cell and day."""
     return analytics.area_daily_sentiment(stored_posts(spark, data_dir))
 
 
 def approx_term_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms used by at least one percent of stored posts, with post counts."""
     return analytics.approx_term_heavy_hitters(stored_posts(spark, data_dir))
 
 
 def post_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight spatial clusters of stored post locations (iterated nearest centre)."""
     return location_clusters(stored_posts(spark, data_dir), k=8, max_rounds=100)
 
 
@@ -91,6 +104,7 @@ def station_day_weather(weather: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def post_nearest_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored post with the same-day weather of its nearest reporting station."""
     posts = stored_posts(spark, data_dir)
     wx = station_day_weather(read_table(spark, data_dir, "weather_rows"),
                              read_table(spark, data_dir, "stations"))
@@ -98,6 +112,7 @@ def post_nearest_station_weather(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sentiment_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored post sentiment by rainfall band of the nearest station's same-day weather."""
     posts = stored_posts(spark, data_dir)
     near = post_nearest_station_weather(spark, data_dir)
     joined = near.join(posts.select("fid", "sentiment"), "fid")

@@ -21,22 +21,27 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_station_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather rows joined to station rows by exact station id, both as text."""
     return wx.weather_station_join(_weather(spark, data_dir), _stations(spark, data_dir))
 
 
 def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows narrowed to the eight observation fields, all required."""
     return wx.weather_observations(weather_station_join(spark, data_dir))
 
 
 def weather_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations as time-keyed weather JSON lines."""
     return wx.weather_to_json(weather_observations(spark, data_dir))
 
 
 def weather_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations in the point-feature layout keyed by station."""
     return wx.weather_to_features(weather_observations(spark, data_dir))
 
 
 def weather_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather feature rows back to observations."""
     return wx.weather_from_features(weather_to_features(spark, data_dir))
 
 
@@ -46,38 +51,47 @@ def weather_georeference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather rows the geo-referencing job sets aside, with the first reason."""
     return wx.weather_rejects(_weather(spark, data_dir), _stations(spark, data_dir))
 
 
 def weather_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted weather JSON lines as typed observations."""
     return wx.weather_from_json(_docs(spark, data_dir))
 
 
 def weather_doc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather JSON lines the reader rejects, with the first reason."""
     return wx.weather_doc_rejects(_docs(spark, data_dir))
 
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily weather summarised per calendar month."""
     return wx.monthly_summary(wx.daily_observations(_weather(spark, data_dir)))
 
 
 def weather_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a row inside each station's observed period."""
     return wx.missing_days(_weather(spark, data_dir))
 
 
 def weather_rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's rainfall over the seven days ending on each observed day."""
     return wx.rolling_rainfall(wx.daily_observations(_weather(spark, data_dir)))
 
 
 def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station days whose maximum temperature is over 2.5 deviations from the month mean."""
     return wx.anomalies(wx.daily_observations(_weather(spark, data_dir)))
 
 
 def station_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed stations without rows and unlisted stations with rows."""
     return wx.station_coverage(_weather(spark, data_dir), _stations(spark, data_dir))
 
 
 def weather_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's 10th, 50th and 90th percentile of daily maximum temperature."""
     return wx.max_temperature_quantiles(wx.daily_observations(_weather(spark, data_dir)))
 
 
