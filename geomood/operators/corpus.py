@@ -131,7 +131,7 @@ def post_sentiment(corpus_df: DataFrame) -> DataFrame:
                           tx.longest_sentence_class(F.col(CLASSES)).alias("sentiment"))
 
 
-def score_sentences_with(sentences: DataFrame, model: Callable, batch_rows: int = 4096) -> DataFrame:
+def score_sentences_with(sentences: DataFrame, model: Callable) -> DataFrame:
     """Class sentences with a caller's model instead of the lexicon.
 
     ``model`` maps a pandas Series of sentence texts to a Series of integer
