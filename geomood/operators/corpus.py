@@ -10,34 +10,43 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomood.functions import text as tx
+from geomood.functions.built import once_per_context
 from geomood.operators.parallel import spread_for_cpu
 
 ANN = "_annotation"
 CLASSES = "_classes"
 
 
+@once_per_context
+def _columns(text_col: str) -> tuple[Column, Column, Column, Column]:
+    """Annotation, sentence classes, new lemmas and sentiment columns."""
+    return (tx.annotate(F.col(text_col)), tx.sentence_classes(F.col(ANN)),
+            tx.content_lemmas(F.col(ANN)), tx.longest_sentence_class(F.col(CLASSES)))
+
+
 def enrich(posts: DataFrame, text_col: str = "text", tokens_col: str = "tokens",
-           sentiment_col: str = "sentiment") -> DataFrame:
+           sentiment_col: str = "sentiment", spread: bool = True) -> DataFrame:
     """Append the distinct content-word lemmas to the tokens and set the sentiment.
 
     New lemmas are sorted and distinct among themselves, but not checked
     against the tokens already present, so enriching twice repeats them.
     The sentiment is the class of the longest sentence (UTF-16 length, the
     earliest on ties) as a double, overwriting any stored value; a text
-    without sentences gets 0.0.  Other columns are untouched.
+    without sentences gets 0.0.  Other columns are untouched.  ``spread``
+    lets a small file input be spread over the task slots first; pass False
+    when the input already comes out of a shuffle.
     """
     cols = posts.columns
-    annotated = spread_for_cpu(posts).withColumn(ANN, tx.annotate(F.col(text_col)))
-    scored = annotated.withColumn(CLASSES, tx.sentence_classes(F.col(ANN)))
+    source = spread_for_cpu(posts) if spread else posts
+    annotation, classes, lemmas, sentiment = _columns(text_col)
+    annotated = source.withColumn(ANN, annotation)
+    scored = annotated.withColumn(CLASSES, classes)
     existing = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
-    out = scored.withColumns({
-        tokens_col: F.concat(existing, tx.content_lemmas(F.col(ANN))),
-        sentiment_col: tx.longest_sentence_class(F.col(CLASSES)),
-    })
+    out = scored.withColumns({tokens_col: F.concat(existing, lemmas), sentiment_col: sentiment})
     return out.select(*cols)
 
 
@@ -47,7 +56,7 @@ def corpus(statuses: DataFrame) -> DataFrame:
 
 
 def _annotated(corpus_df: DataFrame) -> DataFrame:
-    return corpus_df.select("id", tx.annotate(F.col("text")).alias(ANN))
+    return corpus_df.select("id", _columns("text")[0].alias(ANN))
 
 
 def _explode_numbered(df: DataFrame, keep: list[str], array_col: str, pos: str, value: str) -> DataFrame:
@@ -76,9 +85,17 @@ def _words(corpus_df: DataFrame, content_only: bool = False) -> DataFrame:
                                           tx.tokens(F.col("sentence")).alias("_t")),
                              ["id", "sentence_no"], "_t", "tpos", "token")
     if content_only:
-        toks = toks.where(tx.is_content_token(F.col("token"), F.lower("token")))
+        toks = toks.where(_token_columns()[0])
     return toks.select("id", "sentence_no", (F.col("tpos") + 1).cast("int").alias("token_no"),
-                       "token", tx.tag(F.col("token"), F.lower("token"), F.col("tpos")).alias("tag"))
+                       "token", _token_columns()[1].alias("tag"))
+
+
+@once_per_context
+def _token_columns() -> tuple[Column, Column, Column]:
+    """Content test, tag and lemma of a ``token`` at 0-based position ``tpos``."""
+    low = F.lower("token")
+    return (tx.is_content_token(F.col("token"), low), tx.tag(F.col("token"), low, F.col("tpos")),
+            tx.lemma(F.col("token"), F.col("tag"), low))
 
 
 def corpus_tokens(corpus_df: DataFrame) -> DataFrame:
@@ -103,13 +120,13 @@ def content_words(corpus_df: DataFrame) -> DataFrame:
 def corpus_lemmas(corpus_df: DataFrame) -> DataFrame:
     """Content words with their lower-case lemma."""
     return content_words(corpus_df).select(
-        "id", "sentence_no", "token_no",
-        tx.lemma(F.col("token"), F.col("tag"), F.lower("token")).alias("lemma"))
+        "id", "sentence_no", "token_no", _token_columns()[2].alias("lemma"))
 
 
 def post_terms(corpus_df: DataFrame) -> DataFrame:
     """Each post's distinct content-word lemmas in code-point order."""
-    return corpus_df.select("id", tx.content_lemmas(tx.annotate(F.col("text"))).alias("terms"))
+    annotation, _, lemmas, _ = _columns("text")
+    return corpus_df.select("id", annotation.alias(ANN)).select("id", lemmas.alias("terms"))
 
 
 def sentence_sentiment(corpus_df: DataFrame) -> DataFrame:
@@ -124,11 +141,10 @@ def sentence_sentiment(corpus_df: DataFrame) -> DataFrame:
 
 def post_sentiment(corpus_df: DataFrame) -> DataFrame:
     """Class of each post's longest sentence, with its number of sentences."""
-    classes = _annotated(corpus_df).select(
-        "id", F.size(ANN).cast("int").alias("n_sentences"),
-        tx.sentence_classes(F.col(ANN)).alias(CLASSES))
-    return classes.select("id", "n_sentences",
-                          tx.longest_sentence_class(F.col(CLASSES)).alias("sentiment"))
+    _, classes, _, sentiment = _columns("text")
+    scored = _annotated(corpus_df).select(
+        "id", F.size(ANN).cast("int").alias("n_sentences"), classes.alias(CLASSES))
+    return scored.select("id", "n_sentences", sentiment.alias("sentiment"))
 
 
 def score_sentences_with(sentences: DataFrame, model: Callable) -> DataFrame:

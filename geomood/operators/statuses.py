@@ -87,7 +87,9 @@ def late_statuses(statuses: DataFrame, min_delay_seconds: int = 3600) -> DataFra
                     F.floor(F.col("delay_us") / 1_000_000).cast("long").alias("delay_seconds")))
 
 
-def enriched_geotagged_posts(statuses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def enriched_geotagged_posts(statuses: DataFrame, keep: list[str] | None = None,
+                             spread: bool = True) -> DataFrame:
     """Geotagged statuses as posts with terms and sentiment; the id stays numeric."""
     from geomood.operators.corpus import enrich
-    return enrich(posts_from_statuses(geotagged_statuses(statuses), id_as_text=False, keep=keep))
+    return enrich(posts_from_statuses(geotagged_statuses(statuses), id_as_text=False, keep=keep),
+                  spread=spread)

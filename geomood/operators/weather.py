@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from geomood import schemas
 from geomood.functions import geo
 from geomood.functions import jsonvar as J
+from geomood.functions.built import once_per_context
 from geomood.functions.times import parse_day
+from geomood.operators.parallel import spread_for_cpu
 
 WEATHER_REASONS = ["unknown_station", "bad_date", "missing_measure"]
 DOC_REASONS = ["not_json", "bad_station", "bad_key", "bad_location", "bad_measure"]
@@ -122,11 +124,16 @@ def _doc_checks(d: Column) -> Column:
     return F.struct(d.alias("doc"), reason.alias("reason"))
 
 
+@once_per_context
+def _checked_doc(line_col: str) -> Column:
+    text = F.regexp_replace(F.col(line_col), r"^[ \t\n\r\f]+|[ \t\n\r\f]+$", "")
+    return J.bind(J.parse(text), _doc_checks)
+
+
 def parse_weather_docs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse weather JSON lines once and record the first failed test."""
-    text = F.regexp_replace(F.col(line_col), r"^[ \t\n\r\f]+|[ \t\n\r\f]+$", "")
-    checked = J.bind(J.parse(text), _doc_checks)
-    return (lines.withColumn("_checked", checked)
+    checked = _checked_doc(line_col)
+    return (spread_for_cpu(lines).withColumn("_checked", checked)
             .withColumns({"_doc": F.col("_checked.doc"), "_reason": F.col("_checked.reason")})
             .drop("_checked"))
 

@@ -115,7 +115,7 @@ def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame
 def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment class shares per language over enriched geotagged statuses."""
     first = _first(spark, data_dir, "created_at", "text", "lang", "geo")
-    posts = st.enriched_geotagged_posts(first, keep=["lang"])
+    posts = st.enriched_geotagged_posts(first, keep=["lang"], spread=False)
     return analytics.language_sentiment(posts).select("lang", "sentiment", "posts", "share")
 
 
