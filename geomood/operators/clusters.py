@@ -4,7 +4,7 @@ Points are first collapsed to distinct locations with a weight, which keeps
 the per-round scan small when many posts share a point.  Each round is one
 distributed aggregate returning at most ``k`` rows (sum of coordinates,
 weight and the number of points whose assignment changed); only the ``k``
-centres live on the driver.
+centres live on Spark's driver.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ task.  ``with_sequence`` numbers rows 1..n in a key order instead by
 1. collapsing identical rows to one row with a copy count (combined
    map-side, so a hot group of copies costs one row per partition),
 2. choosing bucket boundaries from a bounded sample of the keys, sorted by
-   Spark and brought to the driver (at most ``samples_per_bucket`` rows per
+   Spark and brought to Spark's driver (at most ``samples_per_bucket`` rows per
    bucket),
 3. numbering rows inside each bucket with a window partitioned by bucket,
 4. adding the number of rows in all earlier buckets (one row per bucket,

@@ -1,7 +1,7 @@
 """Queries over the raw status feed.
 
 Each function takes a session and the folder holding the input tables and
-returns a DataFrame; nothing is collected to the driver.
+returns a DataFrame; nothing is collected to Spark's driver.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Annotation: recorded examples, laws of the contracts, and sentence choice."""
+"""Annotation: known examples, the laws every annotation obeys, and sentence choice."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ def _enrich(spark, texts):
     return {r.id: r for r in corpus.enrich(df.withColumn("sentiment", F.lit(0.0))).collect()}
 
 
-def test_recorded_term_examples(spark):
+def test_known_term_examples(spark):
     out = _enrich(spark, ["Better later than never",
                           "The central office closes regional Offices ",
                           "She was wakening this morning"])
