@@ -16,13 +16,19 @@ def _plan(df) -> str:
 
 def test_enrichment_runs_in_the_jvm_without_shuffle(spark, data_root):
     statuses = spark.read.parquet(f"{data_root}/sf0.001/statuses.parquet").repartition(16)
-    posts = S.st.enriched_geotagged_posts(statuses)
+    posts = S.st.enriched_geotagged_posts(statuses, spread=False)
     plan = _plan(posts)
     assert "Python" not in plan and "ArrowEval" not in plan
     # The only exchange is the explicit repartition above.
     assert plan.count("Exchange") == 1
 
 
+def test_single_small_file_is_spread_before_enrichment(spark, data_root):
+    statuses = spark.read.parquet(f"{data_root}/sf0.001/statuses.parquet")
+    plan = _plan(S.st.enriched_geotagged_posts(statuses))
+    assert plan.count("RoundRobinPartitioning") == 1
+
+
 def test_status_reports_prune_columns_and_push_filters(spark, data_root):
     plan = _plan(S.hashtag_daily_counts(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<id:bigint,text:string,created_at:string,received_at:timestamp>" in plan
