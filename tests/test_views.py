@@ -72,3 +72,11 @@ def test_view_by_timestamp_order_matches_sort(spark, data_root):
     got = got.sort_values("seq")
     keys = [(k[0] is not None, k[0] or "", int(v["id"])) for k, v in zip(got.key, got.value)]
     assert keys == sorted(keys)
+
+
+def test_on_error_fail_stops_at_bad_rows(spark):
+    import pytest
+    with pytest.raises(Exception, match="invalid view row"):
+        views.posts_from_view_rows(_lines(spark), on_error="fail").collect()
+    good = _lines(spark).where(F.col("line_no").isin(0, 1, 2, 13, 14))
+    assert views.posts_from_view_rows(good, on_error="fail").count() == 2
