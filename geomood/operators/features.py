@@ -61,7 +61,7 @@ def _text(c) -> F.Column:
 
 def report_record(id_col, lat, lon, ts, text, tokens, sentiment) -> F.Column:
     """The labelled seven-line record; doubles print as the JVM prints them."""
-    token_list = F.coalesce(F.concat(F.lit("["), F.array_join(tokens, ", "), F.lit("]")),
+    token_list = F.coalesce(F.concat(F.lit("["), F.array_join(tokens, ", ", "null"), F.lit("]")),
                             F.lit("null"))
     return F.concat_ws(
         "\n",

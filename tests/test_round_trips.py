@@ -40,6 +40,15 @@ def test_report_record_layout(spark):
                                   " tokens:[again, rain]", " sentiment:2.0"]
 
 
+def test_report_prints_nulls_as_null(spark):
+    df = spark.createDataFrame([("7", None, None, None, None, ["a", None], None)],
+                               "id string, ts timestamp, lat double, lon double, text string, "
+                               "tokens array<string>, sentiment double")
+    assert ft.posts_report(df).first().report.split("\n") == [
+        "ID:7", " Lat:null", " Longi:null", " date:null", " text:null", " tokens:[a, null]",
+        " sentiment:null"]
+
+
 def test_weather_csv_and_station_csv_fixed_schema(spark, data_root, workdir):
     from geomood.schemas import WEATHER_CSV_HEADERS
     from geomood.sources import raw
