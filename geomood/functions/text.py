@@ -144,6 +144,32 @@ def lemma(token: Column, token_tag: Column, low: Column | None = None) -> Column
     return F.when(_is_special(token), low).otherwise(F.coalesce(irregular, by_rule))
 
 
+def content_lemma(token: Column, low: Column) -> Column:
+    """Lemma of a content word without computing its tag.
+
+    Gives what ``lemma(token, tag(token, low, i), low)`` gives for content
+    words: only the rule a tag selects matters, and the suffix tests that
+    produce the tag select the same rule here.  Closed-class content words
+    are irregular forms or their own lemma.
+    """
+    n = F.length(low)
+    by_shape = (
+        F.when(low.endswith("ly") & (n > 3), low)
+        .when(low.endswith("ing") & (n > 4), _strip_suffix(low, "ing"))
+        .when(low.endswith("ied") & (n > 4), F.regexp_replace(low, "ied$", "y"))
+        .when(low.endswith("eed") & (n > 3), F.regexp_replace(low, "d$", ""))
+        .when(low.endswith("ed") & (n > 3), _strip_suffix(low, "ed"))
+        .when(low.rlike("[^su]s$") & (n > 3) & ~low.contains("'"), _singular(low))
+        .otherwise(low))
+    closed = F.when(low.isin(*_CLOSED_CONTENT), low)
+    return F.when(_is_special(token), low).otherwise(
+        F.coalesce(_lookup(low, lexicon.IRREGULAR_LEMMAS), closed, by_shape))
+
+
+_CLOSED_CONTENT = sorted(w for w, t in lexicon.CLOSED_CLASS_TAGS.items()
+                         if t in lexicon.CONTENT_TAGS)
+
+
 def is_content_tag(token_tag: Column) -> Column:
     return token_tag.isin(*lexicon.CONTENT_TAGS)
 
@@ -196,11 +222,9 @@ def annotate(text: Column) -> Column:
 def content_lemmas(annotation: Column) -> Column:
     """Distinct lemmas of the content words of all sentences, sorted by code point."""
     def sentence_lemmas(s: Column) -> Column:
-        words = F.transform(s["tokens"], lambda t, i: F.struct(
-            t.alias("token"), s["low"][i].alias("low"), i.alias("i")))
+        words = F.arrays_zip(s["tokens"].alias("token"), s["low"].alias("low"))
         content = F.filter(words, lambda w: is_content_token(w["token"], w["low"]))
-        return F.transform(content, lambda w: lemma(
-            w["token"], tag(w["token"], w["low"], w["i"]), w["low"]))
+        return F.transform(content, lambda w: content_lemma(w["token"], w["low"]))
 
     return F.array_sort(F.array_distinct(F.flatten(F.transform(annotation, sentence_lemmas))))
 

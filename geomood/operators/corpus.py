@@ -95,7 +95,7 @@ def _token_columns() -> tuple[Column, Column, Column]:
     """Content test, tag and lemma of a ``token`` at 0-based position ``tpos``."""
     low = F.lower("token")
     return (tx.is_content_token(F.col("token"), low), tx.tag(F.col("token"), low, F.col("tpos")),
-            tx.lemma(F.col("token"), F.col("tag"), low))
+            tx.content_lemma(F.col("token"), low))
 
 
 def corpus_tokens(corpus_df: DataFrame) -> DataFrame:
