@@ -1,4 +1,7 @@
-"""Plan properties the jobs rely on, and the caller-model hook."""
+"""Plan properties the jobs rely on, and the caller-model hook.
+
+Sentences built inside the tests are made up for them.
+"""
 
 from __future__ import annotations
 

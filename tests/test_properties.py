@@ -1,4 +1,7 @@
-"""Property-based round trips of the layout conversions (generated rows)."""
+"""Property-based round trips of the layout conversions (generated rows).
+
+All rows are generated for the tests.
+"""
 
 from __future__ import annotations
 

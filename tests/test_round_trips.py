@@ -1,4 +1,7 @@
-"""Layout conversions read back to what they were built from."""
+"""Layout conversions read back to what they were built from.
+
+Rows built inside the tests are made up for them.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Feature table load modes, text sinks and the batch jobs' side effects."""
+"""Feature table load modes, text sinks and the batch jobs' side effects.
+
+Rows built inside the tests are made up for them.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Annotation: known examples, the laws every annotation obeys, and sentence choice."""
+"""Annotation: known examples, the laws every annotation obeys, and sentence choice.
+
+All texts below are made up for the tests.
+"""
 
 from __future__ import annotations
 
