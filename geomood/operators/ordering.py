@@ -4,7 +4,8 @@
 task.  ``with_sequence`` numbers rows 1..n in a key order instead by
 
 1. collapsing identical rows to one row with a copy count (combined
-   map-side, so a hot group of copies costs one row per partition),
+   map-side, so a hot group of copies costs one row per partition) and
+   materialising the result once (``cut_lineage``),
 2. choosing bucket boundaries from a bounded sample of the keys, sorted by
    Spark and brought to Spark's driver (at most ``samples_per_bucket`` rows per
    bucket),
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geomood.operators.parallel import cut_lineage
+
 
 def _key(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
@@ -50,7 +53,7 @@ def with_sequence(df: DataFrame, order: list[str], name: str = "seq",
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = cut_lineage(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     bounds = _boundaries(copies, order, n, samples_per_bucket)
     if bounds:
         types = {f.name: f.dataType for f in df.schema.fields}
