@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomood import schemas
@@ -14,16 +14,27 @@ from geomood.operators.weather import measure
 def read_view_dumps(spark: SparkSession, path: str) -> DataFrame:
     """View dump files as ``(dump, line_no, line)``, envelope lines included.
 
-    Each file is read whole so that line numbers are exact positions in
-    their file: a dump is one exported view, bounded by the export size.
-    Lines split on LF, CRLF or CR; the terminator is not kept.
+    Files are read as text and split like any large input; each line knows
+    its file and the start of its split from the ``_metadata`` column.  Lines
+    are numbered inside their split (a group bounded by the split size) and
+    shifted by the line counts of the file's earlier splits, so line numbers
+    are exact 0-based positions.  Lines end at LF, CRLF or CR; the
+    terminator is not kept.
     """
-    files = (spark.read.format("binaryFile").load(path)
-             .select(F.element_at(F.split("path", "/"), -1).alias("dump"),
-                     F.decode("content", "UTF-8").alias("_body")))
-    body = F.regexp_replace("_body", "(\r\n|\r|\n)$", "")
-    lines = files.select("dump", F.posexplode(F.split(body, "\r\n|\r|\n")).alias("line_no", "line"))
-    return lines.select("dump", F.col("line_no").cast("long"), "line")
+    raw = (spark.read.text(path)
+           .select(F.col("_metadata.file_name").alias("dump"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_order"),
+                   F.col("value").alias("line")))
+    in_split = Window.partitionBy("dump", "_block").orderBy("_order")
+    numbered = raw.withColumn("_pos", F.row_number().over(in_split) - 1)
+    splits = raw.groupBy("dump", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("dump").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("dump", "_block",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (numbered.join(offsets, ["dump", "_block"])
+            .select("dump", (F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"),
+                    "line"))
 
 
 def read_status_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -80,3 +80,22 @@ def test_on_error_fail_stops_at_bad_rows(spark):
         views.posts_from_view_rows(_lines(spark), on_error="fail").collect()
     good = _lines(spark).where(F.col("line_no").isin(0, 1, 2, 13, 14))
     assert views.posts_from_view_rows(good, on_error="fail").count() == 2
+
+
+def test_dump_reader_numbers_lines_across_splits(spark, workdir):
+    from geomood.sources.raw import read_view_dumps
+    # A made-up dump: CRLF endings, empty lines and a last line without a terminator.
+    lines = [f'{{"id":"{i}","key":["2024-01-01T00:00:00Z"]}},' if i % 7 else "" for i in range(401)]
+    body = "\r\n".join(lines[:200]) + "\n" + "\n".join(lines[200:])
+    with open(f"{workdir}/dump_a.json", "w", encoding="utf-8") as fh:
+        fh.write(body)
+    with open(f"{workdir}/dump_b.json", "w", encoding="utf-8") as fh:
+        fh.write("{\n]\n}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = {(r.dump, r.line_no): r.line for r in read_view_dumps(spark, workdir).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {("dump_a.json", i): line for i, line in enumerate(lines)}
+    want.update({("dump_b.json", 0): "{", ("dump_b.json", 1): "]", ("dump_b.json", 2): "}"})
+    assert got == want
