@@ -91,6 +91,16 @@ def run_georeference_job(spark: SparkSession, weather: DataFrame, stations: Data
     return rejects
 
 
+def run_georeference_job_from_csv(spark: SparkSession, weather_csv: str, stations_csv: str,
+                                  table_root: str, rejects_path: str | None = None,
+                                  overwrite: bool = False) -> DataFrame:
+    """The geo-referencing job over CSV exports read with their fixed schemas."""
+    from geomood.sources.raw import read_station_csv_text, read_weather_csv_text
+    return run_georeference_job(spark, read_weather_csv_text(spark, weather_csv),
+                                read_station_csv_text(spark, stations_csv), table_root,
+                                rejects_path=rejects_path, overwrite=overwrite)
+
+
 def export_view(statuses: DataFrame, path: str) -> None:
     """Write the time-keyed view rows in ascending time order, one JSON object per line.
 

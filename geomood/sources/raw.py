@@ -56,11 +56,7 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     numbers are converted (``Calm`` = 0.0, empty = null) and ``day`` is
     parsed from the unpadded date.
     """
-    raw = (spark.read.schema(schemas.WEATHER_CSV_RAW)
-           .option("header", "true").option("enforceSchema", "true")
-           .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .csv(path))
+    raw = read_weather_csv_text(spark, path)
     typed = []
     for name, _ in schemas.WEATHER_CSV_HEADERS:
         if name in schemas.WEATHER_TEXT_COLUMNS:
@@ -72,12 +68,29 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*typed)
 
 
+def read_weather_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The weather CSV with every column kept as text, for the geo-referencing job.
+
+    The header is skipped and the 22 declared column names are used; nothing
+    is inferred.
+    """
+    return (spark.read.schema(schemas.WEATHER_CSV_RAW)
+            .option("header", "true").option("enforceSchema", "true")
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
+
+
+def read_station_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The station CSV with ids, names and coordinates kept as text."""
+    return (spark.read.schema(schemas.STATION_CSV_RAW).option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
+
+
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     """Station list ``id,name,lat,lon``; ids stay text, coordinates trimmed."""
-    raw = (spark.read.schema(schemas.STATION_CSV_RAW)
-           .option("header", "true")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .csv(path))
+    raw = read_station_csv_text(spark, path)
     return raw.select("id", "name", trimmed_double("lat").alias("lat"),
                       trimmed_double("lon").alias("lon"))
 
