@@ -6,7 +6,6 @@ Sentences built inside the tests are made up for them.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from geomood.operators import corpus
 from geomood.plans import status_reports as S
