@@ -237,3 +237,28 @@ SELECT term, count(*) AS posts, avg(TRY_CAST(sentiment AS DOUBLE)) AS mean_senti
 FROM (SELECT DISTINCT fid, sentiment, unnest(CAST(json(tokens) AS VARCHAR[])) AS term
       FROM {_STORED_SQL})
 GROUP BY term HAVING count(*) >= 5"""
+
+
+def daily_area_weather_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and tenth-of-a-degree cell: stored posts, their mean sentiment, and the
+    mean same-day rainfall and maximum temperature at the posts' nearest stations."""
+    posts = stored_posts(spark, data_dir)
+    near = post_nearest_station_weather(spark, data_dir).select("fid", "max_temperature", "rainfall")
+    return (posts.join(near, "fid", "left")
+            .groupBy("day", F.floor(F.col("lat") * 10).cast("int").alias("cell_y"),
+                     F.floor(F.col("lon") * 10).cast("int").alias("cell_x"))
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.avg(F.col("sentiment").try_cast("double")).alias("mean_sentiment"),
+                 F.count("rainfall").alias("posts_with_weather"),
+                 F.avg("rainfall").alias("mean_rainfall"),
+                 F.avg("max_temperature").alias("mean_max_temperature")))
+
+
+DAILY_AREA_WEATHER_SENTIMENT_SQL = f"""
+WITH near AS ({POST_NEAREST_STATION_WEATHER_SQL})
+SELECT s.day, CAST(floor(s.lat * 10) AS INTEGER) AS cell_y, CAST(floor(s.lon * 10) AS INTEGER) AS cell_x,
+       count(*) AS posts, avg(TRY_CAST(s.sentiment AS DOUBLE)) AS mean_sentiment,
+       count(n.rainfall) AS posts_with_weather, avg(n.rainfall) AS mean_rainfall,
+       avg(n.max_temperature) AS mean_max_temperature
+FROM {_STORED_SQL} s LEFT JOIN near n USING (fid)
+GROUP BY 1, 2, 3"""
