@@ -99,3 +99,19 @@ def test_dump_reader_numbers_lines_across_splits(spark, workdir):
     want = {("dump_a.json", i): line for i, line in enumerate(lines)}
     want.update({("dump_b.json", 0): "{", ("dump_b.json", 1): "]", ("dump_b.json", 2): "}"})
     assert got == want
+
+
+def test_export_view_writes_rows_in_time_order(spark, data_root, workdir):
+    import json
+    import os
+
+    from geomood.plans.jobs import export_view
+    statuses = spark.read.parquet(f"{data_root}/sf0.001/statuses.parquet")
+    export_view(statuses, f"{workdir}/view")
+    docs = []
+    for name in sorted(f for f in os.listdir(f"{workdir}/view") if f.startswith("part-")):
+        with open(f"{workdir}/view/{name}", encoding="utf-8") as fh:
+            docs += [json.loads(line) for line in fh if line.strip()]
+    keys = [(d["key"][0] is not None, d["key"][0] or "", d["value"]["id"]) for d in docs]
+    assert keys == sorted(keys)
+    assert len(docs) == views.view_rows_from_statuses(statuses).count()
