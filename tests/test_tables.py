@@ -133,3 +133,13 @@ def test_weather_job_one_row_per_station_day(spark, workdir, data_root):
     assert stored.count() == stored.select("station_id", "day").distinct().count()
     jobs.run_georeference_job(spark, weather, stations, f"{workdir}/wx", overwrite=True)
     assert jobs.weather_table(spark, f"{workdir}/wx").read().count() == stored.count()
+
+
+def test_compact_keeps_the_deterministic_survivor(spark, workdir, data_root):
+    stored = spark.read.parquet(f"{data_root}/odd/post_features.parquet")
+    table = jobs.post_table(spark, f"{workdir}/posts")
+    table.replace(stored)
+    table.compact()
+    got = table.read()
+    assert got.count() == got.select("fid").distinct().count()
+    assert _rows(got) == _rows(one_row_per_fid(stored))
