@@ -41,7 +41,7 @@ MAX_TRAINING_ROWS = 6000
 MAX_SEQUENCES = 40_000
 SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 TEXT_BLOCK = 16_000_000
 WORD_BLOCK = 500_000
 
@@ -82,7 +82,7 @@ class LanguageModel:
     def score_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Log-likelihood of each word for every language, and its number of letters.
 
-        Row 0 of ``weights`` is zero and stands for sequences never learned.
+        ``allowed`` has the scripts that only some languages use.  Row 0 of ``weights`` is zero and stands for sequences never learned.
         A language that doesn't use a word's script pays a penalty for it.
         """
         letters = np.array([len(w) if w.isalpha() else sum(map(str.isalpha, w)) for w in words], np.int32)
@@ -91,9 +91,8 @@ class LanguageModel:
             starts.append(len(found))
             found += [get(sequence, 0) for sequence in sequences(word.lower())]
         scores = np.add.reduceat(self.weights[found], starts, axis=0)
-        for at, word in enumerate(words):
-            allowed = self.allowed.get(script(word))
-            if allowed is not None and not allowed.all():
+        for at, word in enumerate(words if self.allowed else []):
+            if (allowed := self.allowed.get(script(word))) is not None:
                 scores[at, ~allowed] -= 2 * SWITCH_PENALTY
         scores[letters == 0] = 0
         return scores, letters
@@ -217,7 +216,7 @@ def fit_languages(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
     rows = {row["value"]: at for at, row in enumerate(common, 1)}
     allowed = {name: np.array([by.get(lang, 0) >= SCRIPT_SHARE * n for lang, n in zip(languages, words, strict=True)])
                for name, by in scripts.items()}
-    allowed = {name: which for name, which in allowed.items() if which.any()}
+    allowed = {name: which for name, which in allowed.items() if which.any() and not which.all()}
     return LanguageModel(languages, rows, weights.astype(np.float32), allowed, words / max(words.sum(), 1))
 
 
