@@ -213,6 +213,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group, the one with the smallest doc_id; columns unchanged.
+
+    Rows with a null doc_id can't be compared and stay.
+    """
+    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_document"))
+    return docs.join(dropped, docs["doc_id"] == dropped["_document"], "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document; the one to keep of each group is marked."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
