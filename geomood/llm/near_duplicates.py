@@ -35,9 +35,12 @@ ORDERS = 16
 DEPTH = 8
 SHORTEST_PREFIX = 2
 LOOK_BACK = 32
-LIKELY = 0.6
+LIKELY = 0.57
 FIRST_LINKS = 3
+#: Ids sent to every task, 8 bytes each, to read only their texts; more are joined by a shuffle.
+MOST_SENT = 4_000_000
 SIZE = ORDERS * DEPTH
+EQUAL_PAIRS = np.array([sum(x >> shift & 3 == 0 for shift in (0, 2, 4, 6)) for x in range(256)])
 MULTIPLIERS = spread(np.arange(1, SIZE + 1, dtype=np.uint64)) | np.uint64(1)
 POWERS = spread(np.arange(1000, 1000 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
@@ -82,12 +85,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each class once per order: its sort key there, and four bits of every MinHash value."""
+    """Each class once per order: its sort key there, and two bits of every MinHash value."""
     for batch in batches:
         count = batch.num_rows
         values = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(count, SIZE)
-        nibbles = (values & 15).astype(np.uint8)
-        short = (nibbles[:, ::2] << 4 | nibbles[:, 1::2]).astype(np.uint8)
+        bits = (values & 3).astype(np.uint8)
+        short = bits[:, ::4] << 6 | bits[:, 1::4] << 4 | bits[:, 2::4] << 2 | bits[:, 3::4]
         texts = [row.tobytes() for row in short]
         for order in range(ORDERS):
             keys = np.ascontiguousarray(values[:, order * DEPTH:(order + 1) * DEPTH])
@@ -116,16 +119,15 @@ def _neighbours(nearest_only: bool):
             region = keys[:, 0].astype(np.uint64) << np.uint64(32) | keys[:, 1]
             region = spread(region) + places
             node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
-            short = np.frombuffer(b"".join(rows["short"].to_pylist()), np.uint8).reshape(count, SIZE // 2)
+            short = np.frombuffer(b"".join(rows["short"].to_pylist()), np.uint8).reshape(count, SIZE // 4)
             done = np.zeros(count, bool)
             for back in range(1, min(LOOK_BACK, count - 1) + 1):
                 at = np.flatnonzero((region[back:] == region[:-back]) & (component[back:] != component[:-back])) + back
                 at = at[(at >= known) & ~done[at]]
                 if not len(at):
                     continue
-                differ = short[at] ^ short[at - back]
-                alike = ((differ & 15 == 0).sum(1) + (differ < 16).sum(1)) / SIZE
-                likely = (alike - 1 / 16) * 16 / 15 >= LIKELY
+                alike = EQUAL_PAIRS[short[at] ^ short[at - back]].sum(1) / SIZE
+                likely = (alike - 1 / 4) * 4 / 3 >= LIKELY
                 at, alike = at[likely], alike[likely]
                 if nearest_only:
                     done[at] = True
@@ -185,14 +187,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                            .select("node", "set.digest", "set.n_shingles"))
     classes = (members.where("n_shingles > 0").groupBy("digest")
                .agg(F.min("node").alias("node"), F.count("*").alias("n_copies")))
-    signatures = signed.select("node", "digest", "signature").dropDuplicates(["node", "digest"])
-    classes = scratch.keep(classes.join(signatures, ["node", "digest"]).withColumn("component", F.col("node")))
+    signatures = signed.select("node", "digest", "signature")
+    classes = scratch.keep(classes.join(signatures, ["node", "digest"]).dropDuplicates(["node", "digest"])
+                           .withColumn("component", F.col("node")))
     scratch.drop(signed)
 
     pairs = scratch.keep(candidate_pairs(classes, nearest_only=True))
     each = pairs.union(pairs.select("b", "a", "alike")).toDF("node", "other", "alike")
     involved = scratch.keep(classes.join(each.select("node").distinct(), "node"))
-    bodies = scratch.keep(texts.join(involved.select("node"), "node")
+    names = involved.select("node")
+    names = F.broadcast(names) if involved.count() <= MOST_SENT else names
+    bodies = scratch.keep(texts.join(names, "node")
                           .groupBy("node").agg(F.min_by("text", F.xxhash64("text")).alias("text")))
     best = Window.partitionBy("node").orderBy(F.desc("alike"), "other")
     first = (each.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= FIRST_LINKS)

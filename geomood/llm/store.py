@@ -33,7 +33,7 @@ class Scratch:
     """Parquet tables in the shared checkpoint folder, written once and read many times.
 
     ``keep`` writes a DataFrame and returns it read back, which cuts its
-    lineage.  ``drop`` removes tables that this object wrote.  A session
+    lineage.  ``drop`` removes tables that this object wrote and ignores others.  A session
     without a checkpoint folder (a local run) gets a new temporary one.
     """
 
@@ -47,7 +47,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{root.rstrip('/')}/tables-{uuid.uuid4().hex}"
         self.count = 0
-        self.paths: dict[int, str] = {}
+        self.kept: dict[int, tuple[DataFrame, str]] = {}
 
     def path(self) -> str:
         """A new folder name below this object's own folder."""
@@ -58,12 +58,13 @@ class Scratch:
         path = self.path()
         df.write.parquet(path)
         kept = self.spark.read.schema(df.schema).parquet(path)
-        self.paths[id(kept)] = path
+        self.kept[id(kept)] = kept, path
         return kept
 
     def drop(self, *tables: DataFrame) -> None:
         for table in tables:
-            delete_created(self.spark, self.paths.pop(id(table)))
+            if id(table) in self.kept:
+                delete_created(self.spark, self.kept.pop(id(table))[1])
 
 
 def send_file(spark: SparkSession, path: str) -> Broadcast:

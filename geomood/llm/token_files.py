@@ -143,13 +143,13 @@ def decode_blocks(data: list[bytes], sizes: list[int], digits: int) -> list[np.n
             sums = mixer.predict(digit, before)
             each = np.arange(n)
             share = span[:n] // sums[:, 16]
-            own = (sums[:, 1:] <= ((code[:n] - low[:n]) // share)[:, None]).sum(1)
+            own = (sums[:, 1:16] <= ((code[:n] - low[:n]) // share)[:, None]).sum(1)
             start = sums[each, own]
             low[:n] += start * share
             span[:n] = (sums[each, own + 1] - start) * share
 
             def take(lanes):
-                code[lanes] = (code[lanes] << 8 & MASK) | read[at[lanes]]
+                code[lanes] = (code[lanes] << 8 & MASK) | read[np.minimum(at[lanes], len(read) - 1)]
                 at[lanes] += 1
             _normalise(low[:n], span[:n], take)
             mixer.learn(own)
