@@ -127,9 +127,14 @@ def _singular(low: Column) -> Column:
             .otherwise(low))
 
 
+def look_up_form(token: Column) -> Column:
+    """Lower case with a plain apostrophe, as the word lists are written."""
+    return F.translate(F.lower(token), "’", "'")
+
+
 def lemma(token: Column, token_tag: Column, low: Column | None = None) -> Column:
     """Lower-case dictionary form of a token given its tag."""
-    low = F.lower(token) if low is None else low
+    low = look_up_form(token) if low is None else low
     irregular = _lookup(low, lexicon.IRREGULAR_LEMMAS)
     verb_past = token_tag.isin("VBD", "VBN")
     by_rule = (
@@ -214,7 +219,7 @@ def annotate(text: Column) -> Column:
     def sentence_struct(s: Column) -> Column:
         toks = tokens(s)
         return F.struct(s.alias("sentence"), utf16_length(s).alias("length"),
-                        toks.alias("tokens"), F.transform(toks, lambda t: F.lower(t)).alias("low"))
+                        toks.alias("tokens"), F.transform(toks, look_up_form).alias("low"))
 
     return F.transform(sentences(text), sentence_struct)
 

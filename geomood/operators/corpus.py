@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from geomood.functions import text as tx
 from geomood.functions.built import once_per_context
-from geomood.operators.parallel import spread_for_cpu
 
 ANN = "_annotation"
 CLASSES = "_classes"
@@ -29,19 +28,19 @@ def _columns(text_col: str) -> tuple[Column, Column, Column, Column]:
 
 
 def enrich(posts: DataFrame, text_col: str = "text", tokens_col: str = "tokens",
-           sentiment_col: str = "sentiment", spread: bool = True) -> DataFrame:
+           sentiment_col: str = "sentiment", partitions: int | None = None) -> DataFrame:
     """Append the distinct content-word lemmas to the tokens and set the sentiment.
 
     New lemmas are sorted and distinct among themselves, but not checked
     against the tokens already present, so enriching twice repeats them.
     The sentiment is the class of the longest sentence (UTF-16 length, the
     earliest on ties) as a double, overwriting any stored value; a text
-    without sentences gets 0.0.  Other columns are untouched.  ``spread``
-    lets a small file input be spread over the task slots first; pass False
-    when the input already comes out of a shuffle.
+    without sentences gets 0.0.  Other columns are untouched.  ``partitions``
+    spreads the posts over that many tasks first, for an input that comes in
+    too few; by default nothing is shuffled.
     """
     cols = posts.columns
-    source = spread_for_cpu(posts) if spread else posts
+    source = posts.repartition(partitions) if partitions else posts
     annotation, classes, lemmas, sentiment = _columns(text_col)
     annotated = source.withColumn(ANN, annotation)
     scored = annotated.withColumn(CLASSES, classes)
@@ -93,7 +92,7 @@ def _words(corpus_df: DataFrame, content_only: bool = False) -> DataFrame:
 @once_per_context
 def _token_columns() -> tuple[Column, Column, Column]:
     """Content test, tag and lemma of a ``token`` at 0-based position ``tpos``."""
-    low = F.lower("token")
+    low = tx.look_up_form(F.col("token"))
     return (tx.is_content_token(F.col("token"), low), tx.tag(F.col("token"), low, F.col("tpos")),
             tx.content_lemma(F.col("token"), low))
 
@@ -133,7 +132,7 @@ def sentence_sentiment(corpus_df: DataFrame) -> DataFrame:
     """Each corpus sentence with its class 0..4."""
     sents = _explode_numbered(corpus_df.select("id", tx.sentences(F.col("text")).alias("_s")),
                               ["id"], "_s", "spos", "sentence")
-    low = F.transform(tx.tokens(F.col("sentence")), lambda t: F.lower(t))
+    low = F.transform(tx.tokens(F.col("sentence")), tx.look_up_form)
     return sents.select(
         "id", (F.col("spos") + 1).cast("int").alias("sentence_no"), "sentence",
         tx.sentence_class(low).alias("class"))

@@ -96,7 +96,7 @@ def one_row_per_fid(features: DataFrame) -> DataFrame:
     """
     cols = schemas.POST_FEATURE_COLUMNS
     rest = [c for c in cols if c not in ("fid", "timestamp", "text", "tokens", "sentiment")]
-    key = F.struct(feature_instant().alias("_instant"), "text", "tokens", "sentiment",
+    key = F.struct(feature_instant().isNull().alias("_untimed"), feature_instant().alias("_instant"), "text", "tokens", "sentiment",
                    "timestamp", *rest)
     return (features.groupBy("fid").agg(F.min(key).alias("_best"))
             .select("fid", *[F.col(f"_best.{c}").alias(c) for c in cols if c != "fid"])

@@ -88,8 +88,8 @@ def late_statuses(statuses: DataFrame, min_delay_seconds: int = 3600) -> DataFra
 
 
 def enriched_geotagged_posts(statuses: DataFrame, keep: list[str] | None = None,
-                             spread: bool = True) -> DataFrame:
+                             partitions: int | None = None) -> DataFrame:
     """Geotagged statuses as posts with terms and sentiment; the id stays numeric."""
     from geomood.operators.corpus import enrich
     return enrich(posts_from_statuses(geotagged_statuses(statuses), id_as_text=False, keep=keep),
-                  spread=spread)
+                  partitions=partitions)

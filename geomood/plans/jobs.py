@@ -66,7 +66,7 @@ def run_archive_job(spark: SparkSession, lines: DataFrame, dictionary_path: str,
                .select("dump", "line_no", "line", F.col("_reason").alias("reason")))
     if rejects_path:
         rejects.write.mode("overwrite").parquet(rejects_path)
-    enriched = (corpus.enrich(views.posts_from_parsed(parsed), spread=False)
+    enriched = (corpus.enrich(views.posts_from_parsed(parsed))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         write_text_overwrite(corpus.dictionary(enriched), dictionary_path)

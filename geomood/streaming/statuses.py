@@ -118,14 +118,14 @@ def start_post_table_job(statuses: DataFrame, table: FeatureTable, checkpoint: s
         posts = posts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = [r["day"] for r in posts.select("day").distinct().collect()]
-            stored = table.lookup()
+            stored, new = table.lookup(), posts
             if stored is not None and days:
                 known = [d for d in days if d is not None]
                 cond = F.col("day").isin(known) if known else F.lit(False)
                 if None in days:
                     cond = cond | F.col("day").isNull()
-                posts = posts.join(stored.where(cond).select("fid"), "fid", "left_anti")
-            table.append(posts)
+                new = posts.join(stored.where(cond).select("fid"), "fid", "left_anti")
+            table.append(new)
         finally:
             posts.unpersist()
 

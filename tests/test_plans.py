@@ -18,16 +18,17 @@ def _plan(df) -> str:
 
 def test_enrichment_runs_in_the_jvm_without_shuffle(spark, data_root):
     statuses = spark.read.parquet(f"{data_root}/sf0.001/statuses.parquet").repartition(16)
-    posts = S.st.enriched_geotagged_posts(statuses, spread=False)
+    posts = S.st.enriched_geotagged_posts(statuses)
     plan = _plan(posts)
     assert "Python" not in plan and "ArrowEval" not in plan
     # The only exchange is the explicit repartition above.
     assert plan.count("Exchange") == 1
 
 
-def test_single_small_file_is_spread_before_enrichment(spark, data_root):
+def test_enrichment_spreads_its_input_only_when_asked(spark, data_root):
     statuses = spark.read.parquet(f"{data_root}/sf0.001/statuses.parquet")
-    plan = _plan(S.st.enriched_geotagged_posts(statuses))
+    assert "Exchange" not in _plan(S.st.enriched_geotagged_posts(statuses))
+    plan = _plan(S.st.enriched_geotagged_posts(statuses, partitions=8))
     assert plan.count("RoundRobinPartitioning") == 1
 
 

@@ -95,3 +95,10 @@ def test_pos_tag_laws(spark, data_root):
     assert special.where(~F.col("tag").isin("NN", "NNP")).count() == 0
     closed = tags.where(F.lower("token").isin("the", "a", "in", "on", "at"))
     assert closed.where(~F.col("tag").isin("DT", "IN")).count() == 0
+
+
+def test_typographic_apostrophe_reads_as_a_plain_one(spark):
+    texts = ["I don't love it. She's happy.", "I don’t love it. She’s happy."]
+    posts = spark.createDataFrame([(t, [], None) for t in texts], "text string, tokens array<string>, sentiment double")
+    plain, curly = corpus.enrich(posts).collect()
+    assert (plain.tokens, plain.sentiment) == (curly.tokens, curly.sentiment)
