@@ -125,6 +125,29 @@ def test_repeated_lines(spark):
     assert lines.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    """Lines with one to four changed words around the limit, a large group of copies, and very short lines."""
+    found = ["ab", "AB ", "abc", "x" * 9000, *(text(RANDOM.randint(3, 40)) for _ in range(60))]
+    for line in list(found[4:]):
+        for changes in range(1, 5):
+            words = line.split(" ")
+            for at in RANDOM.sample(range(len(words)), min(changes, len(words))):
+                words[at] = RANDOM.choice(WORDS)
+            found.append(" ".join(words))
+    hot = found[10].split(" ")
+    found += [" ".join([*hot[:at % len(hot)], f"n{at}", *hot[at % len(hot):]]) for at in range(150)]
+    sets = [{line[at:at + 5] for at in range(max(1, len(line) - 4))} for line in (x.strip().lower() for x in found)]
+    smallest = list(range(len(found)))
+    for _ in range(6):
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if smallest[i] != smallest[j] and len(a & b) >= 0.75 * len(a | b):
+                    smallest[i] = smallest[j] = min(smallest[i], smallest[j])
+    docs = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.kept_doc_id for r in lines.repeated_lines(docs).collect()}
+    assert [got.get(i, i) for i in range(len(found))] == smallest
+
+
 def test_benchmark_overlaps_tolerate_two_substitutions(spark):
     item, short = text(30).split(" "), text(8)
     changed = list(item)
