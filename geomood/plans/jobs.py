@@ -101,15 +101,16 @@ def run_georeference_job_from_csv(spark: SparkSession, weather_csv: str, station
                                 rejects_path=rejects_path, overwrite=overwrite)
 
 
-def export_view(statuses: DataFrame, path: str) -> None:
+def export_view(statuses: DataFrame, path: str) -> DataFrame:
     """Write the time-keyed view rows in ascending time order, one JSON object per line.
 
     A global sort range-partitions the rows, so reading the part files in
-    name order gives the rows in ``seq`` order.
+    name order gives the rows in ``seq`` order.  Returns the numbered rows.
     """
     rows = views.view_by_timestamp(statuses)
     doc = F.to_json(F.struct("id", "key", "value"))
     rows.orderBy("seq").select(doc.alias("json")).write.mode("overwrite").text(path)
+    return rows
 
 
 def export_lines(df: DataFrame, column: str, path: str) -> None:

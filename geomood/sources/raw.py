@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geomood import schemas
 from geomood.functions.times import parse_day
@@ -18,21 +19,22 @@ def read_view_dumps(spark: SparkSession, path: str) -> DataFrame:
     its file and the start of its split from the ``_metadata`` column.  Lines
     are numbered inside their split (a group bounded by the split size) and
     shifted by the line counts of the file's earlier splits, so line numbers
-    are exact 0-based positions.  Lines end at LF, CRLF or CR; the
+    are exact 0-based positions, also for dumps of one name in different folders.  Lines end at LF, CRLF or CR; the
     terminator is not kept.
     """
     raw = (spark.read.text(path)
            .select(F.col("_metadata.file_name").alias("dump"),
+                   F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_order"),
                    F.col("value").alias("line")))
-    in_split = Window.partitionBy("dump", "_block").orderBy("_order")
+    in_split = Window.partitionBy("_file", "_block").orderBy("_order")
     numbered = raw.withColumn("_pos", F.row_number().over(in_split) - 1)
-    splits = raw.groupBy("dump", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("dump").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("dump", "_block",
+    splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, ["dump", "_block"])
+    return (numbered.join(offsets, ["_file", "_block"])
             .select("dump", (F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"),
                     "line"))
 
@@ -71,19 +73,20 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_weather_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """The weather CSV with every column kept as text, for the geo-referencing job.
 
-    The header is skipped and the 22 declared column names are used; nothing
-    is inferred.
+    Nothing is inferred.  A file whose header differs from the declared one
+    raises, so values never land under the wrong name.
     """
-    return (spark.read.schema(schemas.WEATHER_CSV_RAW)
-            .option("header", "true").option("enforceSchema", "true")
+    header = T.StructType([T.StructField(title, T.StringType()) for _, title in schemas.WEATHER_CSV_HEADERS])
+    return (spark.read.schema(header)
+            .option("header", "true").option("enforceSchema", "false")
             .option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+            .csv(path).toDF(*[name for name, _ in schemas.WEATHER_CSV_HEADERS]))
 
 
 def read_station_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """The station CSV with ids, names and coordinates kept as text."""
-    return (spark.read.schema(schemas.STATION_CSV_RAW).option("header", "true")
+    """The station CSV with ids, names and coordinates kept as text; raises on another header."""
+    return (spark.read.schema(schemas.STATION_CSV_RAW).option("header", "true").option("enforceSchema", "false")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
 

@@ -5,6 +5,8 @@ Rows built inside the tests are made up for them.
 
 from __future__ import annotations
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from geomood.operators import features as ft, statuses as st, weather as wx
@@ -52,6 +54,21 @@ def test_report_prints_nulls_as_null(spark):
         " sentiment:null"]
 
 
+def test_csv_with_swapped_columns_is_refused(spark, data_root, workdir):
+    from geomood.schemas import WEATHER_CSV_HEADERS
+    from geomood.sources import raw
+    swapped = list(WEATHER_CSV_HEADERS)
+    swapped[-1], swapped[-2] = swapped[-2], swapped[-1]
+    rows = spark.read.parquet(f"{data_root}/sf0.001/weather_rows.parquet")
+    rows.select(*[F.col(n).alias(h) for n, h in swapped]).write.option("header", "true").csv(f"{workdir}/wx")
+    with pytest.raises(Exception, match="CSV header"):
+        raw.read_weather_csv(spark, f"{workdir}/wx").collect()
+    spark.createDataFrame([("1", "2", "3", "x")], "id string, lon string, lat string, name string").write.option(
+        "header", "true").csv(f"{workdir}/st")
+    with pytest.raises(Exception, match="CSV header"):
+        raw.read_station_csv(spark, f"{workdir}/st").collect()
+
+
 def test_weather_csv_and_station_csv_fixed_schema(spark, data_root, workdir):
     from geomood.schemas import WEATHER_CSV_HEADERS
     from geomood.sources import raw

@@ -95,13 +95,23 @@ def test_latest_mode_keeps_only_last_batch(spark, workdir, data_root):
     assert out == last.where(st.is_geotagged()).count()
 
 
-def test_dedup_within_watermark(spark, workdir, data_root):
+def test_dedup_keeps_the_earliest_of_one_batch(spark, workdir, data_root):
+    """Every id is delivered twice, spread over several files that one batch reads."""
+    early = st.first_deliveries(_statuses(spark, data_root))
+    late = early.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 10 MINUTES"))
+    _write_feed(spark, early.unionByName(late), f"{workdir}/feed", 5)
+    stream = ss.read_status_stream(spark, f"{workdir}/feed")
+    _run(ss.start_dedup_job(stream, f"{workdir}/out", f"{workdir}/chk", available_now=True))
+    got = ss.read_deliveries(spark, f"{workdir}/out")
+    assert got.exceptAll(early).count() == 0 and early.exceptAll(got).count() == 0
+
+
+def test_dedup_across_batches(spark, workdir, data_root):
     statuses = _statuses(spark, data_root)
     _write_feed(spark, statuses, f"{workdir}/feed", 3)
     stream = ss.read_status_stream(spark, f"{workdir}/feed", max_files_per_trigger=1)
-    _run(ss.start_file_sink(ss.dedup_deliveries(stream), f"{workdir}/out", f"{workdir}/chk",
-                            available_now=True))
-    got = spark.read.schema(schemas.STATUS).parquet(f"{workdir}/out")
+    _run(ss.start_dedup_job(stream, f"{workdir}/out", f"{workdir}/chk", available_now=True))
+    got = ss.read_deliveries(spark, f"{workdir}/out")
     first = st.first_deliveries(statuses)
     # Every first delivery is present; any extra row is a repeat arriving over an hour later.
     assert first.exceptAll(got).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from geomood.operators import views
@@ -101,6 +103,16 @@ def test_dump_reader_numbers_lines_across_splits(spark, workdir):
     assert got == want
 
 
+def test_dumps_of_one_name_are_numbered_apart(spark, workdir):
+    from geomood.sources.raw import read_view_dumps
+    for folder in ("a", "b"):
+        os.makedirs(f"{workdir}/{folder}")
+        with open(f"{workdir}/{folder}/dump.json", "w", encoding="utf-8") as fh:
+            fh.write(f"{folder}0\n{folder}1\n")
+    got = sorted((r.line, r.line_no, r.dump) for r in read_view_dumps(spark, f"{workdir}/*").collect())
+    assert got == [(f"{folder}{at}", at, "dump.json") for folder in ("a", "b") for at in (0, 1)]
+
+
 def test_export_view_writes_rows_in_time_order(spark, data_root, workdir):
     import json
     import os
