@@ -28,7 +28,8 @@ STARTS = 2
 MOST_ROUNDS = 6
 SETTLED = 0.02
 POOL = 200
-FRONT = 40
+#: Vectors a query looks around in its first hop; each later hop doubles it, up to the whole pool.
+FRONT = 20
 MOST_HOPS = 30
 
 
@@ -161,51 +162,50 @@ def search(queries: DataFrame, vectors: DataFrame, graph: DataFrame, pivots: Dat
     pool = "distance double, node long, seen boolean"
     pool_type = pa.list_(pa.struct([("distance", pa.float64()), ("node", pa.int64()), ("seen", pa.bool_())]))
 
-    def advance(batches):
-        for batch in batches:
-            query = matrix(batch.column(1), width)
-            result = []
-            for at in range(batch.num_rows):
-                held = batch.column(2)[at].as_py()
-                near = batch.column(3)[at]
-                if held is None:
-                    found = ((points - query[at]) ** 2).sum(1)
-                    best = np.argsort(found, kind="stable")[:POOL]
-                    held = [{"distance": float(found[i]), "node": int(names[i]), "seen": False} for i in best]
-                else:
-                    opened = 0
-                    for x in held:
-                        if not x["seen"] and opened < FRONT:
+    def advance(front: int):
+        def run(batches):
+            for batch in batches:
+                query = matrix(batch.column(1), width)
+                result = []
+                for at in range(batch.num_rows):
+                    held = batch.column(2)[at].as_py()
+                    near = batch.column(3)[at]
+                    if held is None:
+                        found = ((points - query[at]) ** 2).sum(1)
+                        best = np.argsort(found, kind="stable")[:POOL]
+                        held = [{"distance": float(found[i]), "node": int(names[i]), "seen": False} for i in best]
+                    else:
+                        for x in [x for x in held if not x["seen"]][:front]:
                             x["seen"] = True
-                            opened += 1
-                if near.is_valid and len(near):
-                    other = near.values.field("node").to_numpy()
-                    rows = matrix(near.values.field("vector"), width)
-                    known = {x["node"] for x in held}
-                    found = ((rows - query[at]) ** 2).sum(1)
-                    held += [{"distance": float(d), "node": int(n), "seen": False}
-                             for n, d in dict(zip(other.tolist(), found.tolist(), strict=True)).items() if n not in known]
-                result.append(sorted(held, key=lambda x: (x["distance"], x["node"]))[:POOL])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(result, pool_type)],
-                                             names=["query", "vector", "pool"])
+                    if near.is_valid and len(near):
+                        other = near.values.field("node").to_numpy()
+                        rows = matrix(near.values.field("vector"), width)
+                        known = {x["node"] for x in held}
+                        found = dict(zip(other.tolist(), ((rows - query[at]) ** 2).sum(1).tolist(), strict=True))
+                        held += [{"distance": d, "node": n, "seen": False} for n, d in found.items() if n not in known]
+                    result.append(sorted(held, key=lambda x: (x["distance"], x["node"]))[:POOL])
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(result, pool_type)],
+                                                 names=["query", "vector", "pool"])
+        return run
 
     both = scratch.keep(both_ways(graph))
 
-    def step(state: DataFrame, near: DataFrame) -> DataFrame:
+    def step(state: DataFrame, near: DataFrame, front: int = 0) -> DataFrame:
         joined = state.join(near, "query", "left").select("query", "vector", "pool", "near")
-        return scratch.keep(joined.mapInArrow(advance, f"query long, vector {kind}, pool array<struct<{pool}>>"))
+        return scratch.keep(joined.mapInArrow(advance(front), f"query long, vector {kind}, pool array<struct<{pool}>>"))
 
     near_by = F.collect_list(F.struct("node", "vector")).alias("near")
     own = queries.select("query", F.col("start").alias("node")).join(vectors, "node").groupBy("query").agg(near_by)
     state = step(queries.select("query", "vector", F.lit(None).cast(f"array<struct<{pool}>>").alias("pool")), own)
-    for _ in range(MOST_HOPS):
-        front = state.select("query", F.explode(F.slice(F.filter("pool", lambda x: ~x["seen"]), 1, FRONT)).alias("x"))
+    for hop in range(MOST_HOPS):
+        size = min(POOL, FRONT << hop)
+        front = state.select("query", F.explode(F.slice(F.filter("pool", lambda x: ~x["seen"]), 1, size)).alias("x"))
         front = front.select("query", F.col("x.node").alias("node"))
         if front.isEmpty():
             break
         reached = (front.join(both, "node").select("query", F.col("other").alias("node")).distinct()
                    .join(vectors, "node").groupBy("query").agg(near_by))
-        later = step(state, reached)
+        later = step(state, reached, size)
         scratch.drop(state)
         state = later
     return state.select("query", F.transform("pool", lambda x: F.struct(x["distance"], x["node"])).alias("found"))
