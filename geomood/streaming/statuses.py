@@ -191,6 +191,28 @@ def hourly_volume(statuses: DataFrame, delay: str = "2 hours") -> DataFrame:
     return per_hour.select(F.col("w.start").alias("window_start"), "posts", "users")
 
 
+def area_sentiment(statuses: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Posts and mean sentiment per event-time hour and tenth-of-a-degree cell.
+
+    Of repeat deliveries (equal id and creation time) the first received
+    counts.  Only posts that remain are annotated.  An hour is emitted once,
+    when the watermark, ``delay`` behind the largest event time seen, closes it.
+    """
+    posts = (st.posts_from_statuses(st.geotagged_statuses(statuses), keep=["received_at"])
+             .where(F.col("ts").isNotNull())
+             .withWatermark("ts", delay))
+    first = (posts.groupBy(F.window("ts", "1 hour").alias("w"), "id", F.unix_micros("ts").alias("at"))
+             .agg(F.min(F.struct("received_at", "lat", "lon", "text")).alias("first"))
+             .select("w", "first.lat", "first.lon", "first.text",
+                     F.array().cast("array<string>").alias("tokens"), F.lit(0.0).alias("sentiment")))
+    cells = (corpus.enrich(first)
+             .groupBy(F.window(F.window_time("w"), "1 hour").alias("w"),
+                      F.floor(F.col("lat") * 10).cast("int").alias("cell_y"),
+                      F.floor(F.col("lon") * 10).cast("int").alias("cell_x"))
+             .agg(F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("mean_sentiment")))
+    return cells.select(F.col("w.start").alias("hour"), "cell_y", "cell_x", "posts", "mean_sentiment")
+
+
 def start_new_terms_job(statuses: DataFrame, output_path: str, checkpoint: str,
                         trigger: str | None = DEFAULT_TRIGGER,
                         available_now: bool = False) -> StreamingQuery:

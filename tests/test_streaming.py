@@ -119,3 +119,70 @@ def test_dedup_across_batches(spark, workdir, data_root):
         first.alias("f"), "id").where(
         F.col("e.received_at") <= F.col("f.received_at") + F.expr("INTERVAL 1 HOUR"))
     assert extra.count() == 0
+
+
+def _closed_stream(spark, statuses, folder):
+    """The feed in one file, then a status made up to close every hour before it."""
+    last = statuses.agg(F.max("received_at")).first()[0]
+    closing = spark.createDataFrame([(-1, "-1", "closing", None, "Fri Jan 01 00:00:00 +0000 2100",
+                                      ("Point", [0.0, 0.0]), None, None, (-1, None), last)], schemas.STATUS)
+    _write_feed(spark, statuses, folder, 1)
+    _write_feed(spark, closing, f"{folder}-closing", 1)
+    os.rename(f"{folder}-closing/000.json", f"{folder}/999.json")
+    os.utime(f"{folder}/999.json", (1_800_000_000, 1_800_000_000))
+    return ss.read_status_stream(spark, folder, max_files_per_trigger=1)
+
+
+def _same(got, want):
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_area_sentiment_equals_batch(spark, workdir, data_root):
+    statuses = _statuses(spark, data_root)
+    stream = _closed_stream(spark, statuses, f"{workdir}/feed")
+    _run(ss.start_file_sink(ss.area_sentiment(stream), f"{workdir}/out", f"{workdir}/chk", available_now=True))
+    got = spark.read.parquet(f"{workdir}/out").where(F.year("hour") < 2100)
+    posts = st.enriched_geotagged_posts(st.first_deliveries(statuses)).where("ts is not null")
+    want = posts.groupBy(F.date_trunc("hour", "ts").alias("hour"), F.expr("int(floor(lat * 10)) cell_y"),
+                         F.expr("int(floor(lon * 10)) cell_x")).agg(F.count("*").alias("posts"), F.avg("sentiment").alias("s"))
+    _same(got, want)
+
+
+def test_hourly_volume_equals_batch(spark, workdir, data_root):
+    statuses = _statuses(spark, data_root)
+    stream = _closed_stream(spark, statuses, f"{workdir}/feed")
+    _run(ss.start_file_sink(ss.hourly_volume(stream), f"{workdir}/out", f"{workdir}/chk", available_now=True))
+    got = spark.read.parquet(f"{workdir}/out").where(F.year("window_start") < 2100)
+    posts = st.posts_from_statuses(st.geotagged_statuses(st.first_deliveries(statuses)), keep=["user"])
+    want = posts.where("ts is not null").groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count("*").alias("posts"), F.size(F.collect_set(F.coalesce("user.id", F.lit(-9)))).cast("long").alias("users"))
+    _same(got, want)
+
+
+def test_new_terms_equal_batch(spark, workdir, data_root):
+    statuses = _statuses(spark, data_root)
+    _write_feed(spark, statuses, f"{workdir}/feed", 2)
+    stream = ss.read_status_stream(spark, f"{workdir}/feed", max_files_per_trigger=1)
+    _run(ss.start_new_terms_job(stream, f"{workdir}/out", f"{workdir}/chk", available_now=True))
+    posts = corpus.enrich(st.posts_from_statuses(statuses, keep=["received_at"]))
+    want = posts.select(F.explode("tokens").alias("term"), "received_at").groupBy("term").agg(F.min("received_at"))
+    _same(ss.read_new_terms(spark, f"{workdir}/out"), want)
+
+
+def test_archive_mode_keeps_every_batch_once(spark, workdir, data_root):
+    """The last batch is run again, as after a stop before its commit."""
+    statuses = _statuses(spark, data_root)
+    _write_feed(spark, statuses, f"{workdir}/feed", 3)
+
+    def run():
+        stream = ss.read_status_stream(spark, f"{workdir}/feed", max_files_per_trigger=1)
+        _run(ss.start_report_job(stream, f"{workdir}/out", f"{workdir}/chk", mode="archive", output_format="json",
+                                 preview=lambda rows: None, available_now=True))
+
+    run()
+    for name in ("2", ".2.crc"):
+        os.remove(f"{workdir}/chk/commits/{name}")
+    run()
+    got = spark.read.schema("id bigint, report string").json(f"{workdir}/out").select("id", "report")
+    _same(got, ss.report_records(statuses).select("id", "report"))
