@@ -103,8 +103,17 @@ def one_row_per_fid(features: DataFrame) -> DataFrame:
             .select(*cols))
 
 
-def merge_posts(stored: DataFrame, new: DataFrame, key: str = "fid",
-                day: str = "day") -> tuple[DataFrame, DataFrame]:
+def one_row_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each combination of ``keys``: posts by ``one_row_per_fid``, others the smallest row."""
+    if rows.columns == schemas.POST_FEATURE_COLUMNS and keys == ["fid"]:
+        return one_row_per_fid(rows)
+    rest = [c for c in rows.columns if c not in keys]
+    return (rows.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_best"))
+            .select(*[c if c in keys else F.col(f"_best.{c}").alias(c) for c in rows.columns]))
+
+
+def merge_rows(stored: DataFrame, new: DataFrame, keys: list[str],
+               day: str = "day") -> tuple[DataFrame, DataFrame]:
     """Rows and days to rewrite so that each key has exactly one row, new rows winning.
 
     ``new`` holds one row per key.  A day must be rewritten when it holds a
@@ -112,11 +121,11 @@ def merge_posts(stored: DataFrame, new: DataFrame, key: str = "fid",
     are compacted to one survivor), or when a new row lands in it.  Returns
     ``(rows_for_those_days, those_days)``; all other days stay as they are.
     """
-    repeated = (stored.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(key))
-    changing = new.select(key).unionByName(repeated)
-    days = (stored.join(changing, key, "left_semi").select(day)
+    repeated = (stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(*keys))
+    changing = new.select(*keys).unionByName(repeated)
+    days = (stored.join(changing, keys, "left_semi").select(day)
             .unionByName(new.select(day)).distinct())
     in_days = stored.join(days, stored[day].eqNullSafe(days[day]), "left_semi")
-    kept = one_row_per_fid(in_days.join(new.select(key), key, "left_anti"))
+    kept = one_row_per_key(in_days.join(new.select(*keys), keys, "left_anti").select(*stored.columns), keys)
     return kept.unionByName(new.select(*kept.columns)), days

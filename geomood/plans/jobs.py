@@ -46,7 +46,7 @@ def weather_table(spark: SparkSession, root: str) -> FeatureTable:
         T.StructField("lon", T.DoubleType()), T.StructField("location", T.StringType()),
         T.StructField("max_temperature", T.DoubleType()), T.StructField("rainfall", T.DoubleType()),
         T.StructField("max_wind_speed", T.DoubleType()), T.StructField("mslp", T.DoubleType())])
-    return FeatureTable(spark, root, schema, key="station_id")
+    return FeatureTable(spark, root, schema, keys=("station_id", "day"))
 
 
 def run_archive_job(spark: SparkSession, lines: DataFrame, dictionary_path: str,

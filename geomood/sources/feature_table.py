@@ -31,7 +31,7 @@ class FeatureTable:
     spark: SparkSession
     root: str
     schema: T.StructType
-    key: str = "fid"
+    keys: tuple[str, ...] = ("fid",)
     partition: str = "day"
 
     # ---- versions ---------------------------------------------------------
@@ -142,12 +142,12 @@ class FeatureTable:
         Only the day folders that change are rewritten; running the same
         merge twice leaves the same table.
         """
-        from geomood.operators.features import merge_posts
+        from geomood.operators.features import merge_rows
         self.create_if_missing()
-        rows, days = merge_posts(self.read(), new, self.key, self.partition)
+        rows, days = merge_rows(self.read(), new, list(self.keys), self.partition)
         self.rewrite_days(rows, days)
 
     def compact(self) -> None:
         """Rewrite the table with one row per key (deterministic survivor)."""
-        from geomood.operators.features import one_row_per_fid
-        self.replace(one_row_per_fid(self.read()))
+        from geomood.operators.features import one_row_per_key
+        self.replace(one_row_per_key(self.read(), list(self.keys)))

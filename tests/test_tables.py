@@ -5,6 +5,7 @@ Rows built inside the tests are made up for them.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -143,3 +144,21 @@ def test_compact_keeps_the_deterministic_survivor(spark, workdir, data_root):
     got = table.read()
     assert got.count() == got.select("fid").distinct().count()
     assert _rows(got) == _rows(one_row_per_fid(stored))
+
+
+def test_weather_table_has_one_row_per_station_and_day(spark, workdir):
+    """Made-up observations: a repeated one, and a later correction of one day."""
+    table = jobs.weather_table(spark, f"{workdir}/weather")
+
+    def rows(*found):
+        values = [(s, day, dt.date.fromisoformat(day), 1.0, 2.0, "POINT (2 1)", heat, 0.0, 0.0, 0.0) for s, day, heat in found]
+        return spark.createDataFrame(values, table.schema)
+
+    def held():
+        return sorted((r["station_id"], r["date"], r["max_temperature"]) for r in table.read().collect())
+
+    table.append(rows(("a", "2024-01-01", 20.0), ("a", "2024-01-01", 21.0), ("a", "2024-01-02", 22.0), ("b", "2024-01-01", 9.0)))
+    table.compact()
+    assert held() == [("a", "2024-01-01", 20.0), ("a", "2024-01-02", 22.0), ("b", "2024-01-01", 9.0)]
+    table.upsert(rows(("a", "2024-01-02", 30.0), ("b", "2024-01-02", 8.0)))
+    assert held() == [("a", "2024-01-01", 20.0), ("a", "2024-01-02", 30.0), ("b", "2024-01-01", 9.0), ("b", "2024-01-02", 8.0)]
