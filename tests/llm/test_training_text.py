@@ -148,6 +148,22 @@ def test_repeated_lines_equal_brute_force(spark):
     assert [got.get(i, i) for i in range(len(found))] == smallest
 
 
+def test_repeated_lines_made_from_one_template(spark):
+    """Lines that resemble their template but not each other, thousands of them in the same bands."""
+    template = text(24).split(" ")
+    found = [" ".join(template)]
+    for _ in range(3000):
+        words = list(template)
+        for at in RANDOM.sample(range(len(words)), 2):
+            words[at] = "".join(RANDOM.choices("qrstuvwxyz", k=5))
+        found.append(" ".join(words))
+    sets = [{line[at:at + 5] for at in range(len(line) - 4)} for line in found]
+    alike = {at for at, own in enumerate(sets) if at and len(own & sets[0]) >= 0.75 * len(own | sets[0])}
+    docs = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id for r in lines.repeated_lines(docs).collect() if r.kept_doc_id == 0}
+    assert len(alike) > 1500 and len(alike - got) <= 0.01 * len(alike)
+
+
 def test_benchmark_overlaps_tolerate_two_substitutions(spark):
     item, short = text(30).split(" "), text(8)
     changed = list(item)
