@@ -50,3 +50,16 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     found = scratch.keep(roots.join(names, "up").select("node", "component"))
     scratch.drop(links, roots, *rounds)
     return found
+
+
+def merged_components(groups: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``groups``, a result of ``connected_components``, after further ``links``; only the groups they touch are joined anew."""
+    if links.isEmpty():
+        return groups
+    a, b = (groups.toDF(name, f"{name}_group") for name in ("a", "b"))
+    between = links.select("a", "b").join(a, "a", "left").join(b, "b", "left").select(
+        F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
+    joined = connected_components(between, scratch)
+    moved = groups.join(joined.toDF("component", "later"), "component", "left").select(
+        "node", F.coalesce("later", "component").alias("component"))
+    return scratch.keep(moved.union(joined.join(groups.select("node"), "node", "left_anti").select("node", "component")))

@@ -12,6 +12,10 @@ their sets have a Jaccard similarity of 0.75 or more.
    joined to components.  A second pass over the classes involved proposes
    neighbours that are still in different components, and confirms all of
    them, so large groups cost few comparisons and keep their stragglers.
+4. In a crowded region a class doesn't meet all others that way.  Such regions
+   are sorted anew, and all their classes are compared with the most linked
+   one, as filled-in copies of a form may resemble only the form.  This goes
+   on until it confirms no link.
 """
 
 from __future__ import annotations
@@ -21,11 +25,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from geomood.llm.components import connected_components
+from geomood.llm.centres import beside_centres
+from geomood.llm.components import connected_components, merged_components
 from geomood.llm.store import Scratch, ship_code
 from geomood.llm.words import numbered, spread
 from geomood.sources.tables import read_table
@@ -84,20 +89,27 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(signatures, pa.binary())], names=["node", "version", "n_shingles", "digest", "signature"])
 
 
-def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each class once per order: its sort key there, and two bits of every MinHash value."""
-    for batch in batches:
-        count = batch.num_rows
-        values = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(count, SIZE)
-        bits = (values & 3).astype(np.uint8)
-        short = bits[:, ::4] << 6 | bits[:, 1::4] << 4 | bits[:, 2::4] << 2 | bits[:, 3::4]
-        texts = [row.tobytes() for row in short]
-        for order in range(ORDERS):
-            keys = np.ascontiguousarray(values[:, order * DEPTH:(order + 1) * DEPTH])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(count, order, np.int32)), pa.array([row.tobytes() for row in keys], pa.binary()),
-                 batch.column(0), batch.column(2), pa.array(texts, pa.binary())],
-                names=["place", "key", "node", "component", "short"])
+def _forest(turn: int):
+    """Each class once per order: its sort key there, and two bits of every MinHash value.
+
+    With every turn, other values follow the prefix that makes a region.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            count = batch.num_rows
+            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(count, SIZE)
+            bits = (values & 3).astype(np.uint8)
+            short = bits[:, ::4] << 6 | bits[:, 1::4] << 4 | bits[:, 2::4] << 2 | bits[:, 3::4]
+            texts = [row.tobytes() for row in short]
+            for order in range(ORDERS):
+                used = np.arange(order * DEPTH, (order + 1) * DEPTH)
+                used[SHORTEST_PREFIX:] = (used[SHORTEST_PREFIX:] + turn * DEPTH) % SIZE
+                keys = np.ascontiguousarray(values[:, used])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(count, order, np.int32)), pa.array([row.tobytes() for row in keys], pa.binary()),
+                     batch.column(0), batch.column(2), pa.array(texts, pa.binary())],
+                    names=["place", "key", "node", "component", "short"])
+    return run
 
 
 def _neighbours(nearest_only: bool):
@@ -105,7 +117,8 @@ def _neighbours(nearest_only: bool):
 
     Every row is compared with up to 32 rows before it that share at least
     two values of its key and are not in its component.  With
-    ``nearest_only`` just the closest likely neighbour is kept.
+    ``nearest_only`` just the closest likely neighbour is kept, and a row
+    with more such rows before it but no likely one is paired with itself.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -134,18 +147,45 @@ def _neighbours(nearest_only: bool):
                 a, b = node[at], node[at - back]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike)], names=["a", "b", "alike"])
+            if nearest_only and count > LOOK_BACK:
+                at = np.flatnonzero(region[LOOK_BACK:] == region[:-LOOK_BACK]) + LOOK_BACK
+                own = pa.array(node[at[(at >= known) & ~done[at]]])
+                yield pa.RecordBatch.from_arrays([own, own, pa.array(np.zeros(len(own)))], names=["a", "b", "alike"])
     return run
 
 
-def candidate_pairs(classes: DataFrame, nearest_only: bool) -> DataFrame:
-    """Distinct likely pairs from all orders of ``classes`` (node, signature, component)."""
-    rows = (classes.select("node", "signature", "component")
-            .mapInArrow(_forest, "place int, key binary, node long, component long, short binary"))
+def _region() -> Column:
+    """Rows of one order that share the shortest prefix."""
+    return F.xxhash64("place", F.substring("key", 1, 4 * SHORTEST_PREFIX))
+
+
+def forest(classes: DataFrame, turn: int = 0) -> DataFrame:
+    """All orders of ``classes`` (node, signature, component)."""
+    return (classes.select("node", "signature", "component")
+            .mapInArrow(_forest(turn), "place int, key binary, node long, component long, short binary"))
+
+
+def candidate_pairs(rows: DataFrame, nearest_only: bool) -> DataFrame:
+    """Distinct likely pairs from all orders in ``rows``, a result of ``forest``."""
     ordered = rows.repartitionByRange("place", "key", "node").sortWithinPartitions("place", "key", "node")
     pairs = ordered.mapInArrow(_neighbours(nearest_only), "a long, b long, alike double")
     return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch.column(at).to_pylist()), np.uint8).reshape(-1, SIZE // 4) for at in (2, 3))
+        likely = pa.array((EQUAL_PAIRS[one ^ other].sum(1) / SIZE - 1 / 4) * 4 / 3 >= LIKELY)
+        yield pa.RecordBatch.from_arrays([batch.column(0).filter(likely), batch.column(1).filter(likely)], names=["a", "b"])
+
+
+def central_pairs(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Likely pairs of each class and the class of its region that has the most ``links``."""
+    near = beside_centres(rows.select(_region().alias("key"), "node", "component", "short"), links)
+    return near.select(F.col("node").alias("a"), F.col("centre.node").alias("b"), "short",
+                       F.col("centre.short").alias("other")).mapInArrow(_likely, "a long, b long")
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep, last, left = [], None, None
@@ -192,9 +232,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                            .withColumn("component", F.col("node")))
     scratch.drop(signed)
 
-    pairs = scratch.keep(candidate_pairs(classes, nearest_only=True))
+    pairs = scratch.keep(candidate_pairs(forest(classes), nearest_only=True))
     each = pairs.union(pairs.select("b", "a", "alike")).toDF("node", "other", "alike")
     involved = scratch.keep(classes.join(each.select("node").distinct(), "node"))
+    each = each.where("node <> other")
     names = involved.select("node")
     names = F.broadcast(names) if involved.count() <= MOST_SENT else names
     bodies = scratch.keep(texts.join(names, "node")
@@ -202,12 +243,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     best = Window.partitionBy("node").orderBy(F.desc("alike"), "other")
     first = (each.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= FIRST_LINKS)
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    groups = connected_components(confirm(first, bodies), scratch)
-    grouped = (involved.drop("component").join(groups, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    rest = confirm(candidate_pairs(grouped, nearest_only=False), bodies)
-    final = connected_components(groups.toDF("a", "b").union(rest), scratch)
-    scratch.drop(pairs, involved, bodies, groups)
+
+    def grouped(groups: DataFrame) -> DataFrame:
+        return (involved.drop("component").join(groups, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+
+    first = scratch.keep(confirm(first, bodies))
+    groups = connected_components(first, scratch)
+    crowded = scratch.keep(forest(involved).groupBy(_region().alias("region")).count()
+                           .where(F.col("count") > LOOK_BACK + 1).select("region"))
+
+    def in_crowds(groups: DataFrame, turn: int) -> DataFrame:
+        return forest(grouped(groups), turn).withColumn("region", _region()).join(crowded, "region").drop("region")
+
+    final, links, turn = groups, first, 0
+    while turn == 0 or not links.isEmpty():
+        central = scratch.keep(confirm(central_pairs(in_crowds(final, turn), links).distinct(), bodies))
+        final = merged_components(final, central, scratch)
+        rows = in_crowds(final, turn) if turn else forest(grouped(final))
+        near = scratch.keep(confirm(candidate_pairs(rows, nearest_only=False), bodies))
+        final = merged_components(final, near, scratch)
+        links, turn = central.union(near), turn + 1
+    scratch.drop(pairs, involved, bodies, first, crowded)
 
     by_class = (classes.drop("component").join(final, "node", "left")
                 .select("digest", "n_copies", F.coalesce("component", "node").alias("component_id")))

@@ -113,6 +113,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_one_form(spark):
+    """Filled-in copies that resemble their form but not each other."""
+    form = text(200).split(" ")
+    texts = [" ".join(form)]
+    for _ in range(600):
+        words = list(form)
+        for at in RANDOM.sample(range(len(words)), 5):
+            words[at] = "".join(RANDOM.choices("qrstuvwxyz", k=6))
+        texts.append(" ".join(words))
+    sets = [shingle_set(t) for t in texts]
+    alike = {at for at, own in enumerate(sets) if 100 * len(own & sets[0]) >= 75 * len(own | sets[0])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id for r in near_duplicates.near_duplicates(docs).collect() if r.component_id == 0}
+    assert len(alike) > 500 and alike <= got
+
+
 def test_repeated_lines(spark):
     first, second, third = text(12), text(14), text(15)
     near = second.replace(second.split(" ")[6], "zz")
