@@ -19,26 +19,32 @@ def _tag(tag: str, words: str) -> None:
 
 
 _tag("DT", "the a an this that these those every each another either neither "
-           "some any no all both")
+           "some any no all both many few fewer fewest several much enough certain "
+           "that's that'll that'd")
 _tag("PDT", "such half")
 _tag("PRP", "i you he she it we they me him her us them myself yourself himself "
             "herself itself ourselves themselves mine yours hers ours theirs "
             "i'm you're he's she's it's we're they're i've you've we've they've "
-            "i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd")
+            "i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd it'll it'd "
+            "oneself y'all let's none anybody anyone anything everybody everyone everything "
+            "nobody nothing somebody someone something")
 _tag("PRP$", "my your his its our their")
 _tag("IN", "in on at of for with from by about into over under after before near "
            "through during without between against among than like since until "
            "upon across behind beside beyond inside outside toward towards via "
-           "within along around although because though if whether while unless")
+           "within along around although because though if whether while unless "
+           "aboard above alongside amid amidst amongst as atop below beneath besides circa "
+           "concerning despite except excluding including notwithstanding onto past per "
+           "regarding throughout till underneath unlike unto versus whereas")
 _tag("CC", "and or but nor yet plus")
 _tag("TO", "to")
 _tag("MD", "can could will would shall should may might must can't cannot couldn't "
            "won't wouldn't shouldn't mustn't")
-_tag("WP", "what who whom whoever whatever")
+_tag("WP", "what who whom whoever whomever whatever who's who'll who'd what's what'll")
 _tag("WP$", "whose")
 _tag("WDT", "which whichever")
 _tag("WRB", "when where why how wherever whenever")
-_tag("EX", "there")
+_tag("EX", "there there's there'll")
 _tag("UH", "oh wow yes yeah hey lol ok okay omg hmm ugh yay please thanks hello hi")
 _tag("RP", "up out off down away back")
 _tag("RB", "not n't never very too also just still always often again soon now then "
@@ -62,7 +68,7 @@ _tag("VBD", "was were had did wasn't weren't hadn't didn't went came saw got mad
 _tag("VBN", "been done gone seen taken given known written eaten fallen driven "
             "grown ridden worn")
 _tag("VBG", "being having doing")
-_tag("NN", "morning evening building thing something nothing everything anything "
+_tag("NN", "morning evening building thing "
            "spring king ring wing ceiling wedding meeting painting feeling "
            "speed need seed feed weed bed shed red")
 

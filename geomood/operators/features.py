@@ -44,14 +44,19 @@ def posts_from_features(features: DataFrame) -> DataFrame:
 
 
 def posts_to_json(posts: DataFrame) -> DataFrame:
-    """``(id, json)``: the time-keyed JSON row that the dump reader accepts."""
+    """``(id, json)``: the time-keyed JSON row that the dump reader accepts.
+
+    Unknown tokens and a sentiment that is unknown or not finite are written
+    as the reader's defaults, an empty array and 0.0.
+    """
+    finite = F.abs("sentiment") < float("inf")
     doc = F.struct(
         F.col("id").alias("id"),
         F.array(iso_millis("ts")).alias("key"),
         F.struct(F.array(F.col("lat"), F.col("lon")).alias("location"),
                  F.col("text").alias("text"),
-                 F.col("tokens").alias("tokens"),
-                 F.col("sentiment").alias("sentiment")).alias("value"))
+                 F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"),
+                 F.when(finite, F.col("sentiment")).otherwise(0.0).alias("sentiment")).alias("value"))
     return posts.select("id", F.to_json(doc).alias("json"))
 
 
@@ -113,17 +118,19 @@ def one_row_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def merge_rows(stored: DataFrame, new: DataFrame, keys: list[str],
-               day: str = "day") -> tuple[DataFrame, DataFrame]:
+               day: str = "day", unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """Rows and days to rewrite so that each key has exactly one row, new rows winning.
 
     ``new`` holds one row per key.  A day must be rewritten when it holds a
     stored row whose key is new, or whose key has several stored rows (those
-    are compacted to one survivor), or when a new row lands in it.  Returns
+    are compacted to one survivor), or when a new row lands in it.  ``unique``
+    says that no stored key is repeated, which saves grouping all of them.  Returns
     ``(rows_for_those_days, those_days)``; all other days stay as they are.
     """
-    repeated = (stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(*keys))
-    changing = new.select(*keys).unionByName(repeated)
+    changing = new.select(*keys)
+    if not unique:
+        changing = changing.unionByName(stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                                        .where(F.col("_n") > 1).select(*keys))
     days = (stored.join(changing, keys, "left_semi").select(day)
             .unionByName(new.select(day)).distinct())
     in_days = stored.join(days, stored[day].eqNullSafe(days[day]), "left_semi")

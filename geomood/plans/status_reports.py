@@ -114,8 +114,8 @@ def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment class shares per language over enriched geotagged statuses."""
-    first = _first(spark, data_dir, "created_at", "text", "lang", "geo")
-    posts = st.enriched_geotagged_posts(first, keep=["lang"])
+    located = st.geotagged_statuses(_statuses(spark, data_dir).select("id", "received_at", "created_at", "text", "lang", "geo"))
+    posts = st.enriched_geotagged_posts(st.first_deliveries(located), keep=["lang"])
     return analytics.language_sentiment(posts).select("lang", "sentiment", "posts", "share")
 
 

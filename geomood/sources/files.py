@@ -6,6 +6,8 @@ local disk); the helpers go through Hadoop's API rather than ``os``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +45,35 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole contents of a small UTF-8 file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file in one step; False, and nothing changed, if there is one already.
+
+    The text is complete before the file gets its name.  File systems with an
+    atomic rename, such as HDFS, let exactly one of several writers succeed.
+    """
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+    if not fs.exists(target) and fs.rename(draft, target):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def delete_created(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run."""
     fs, p = _fs(spark, path)

@@ -108,16 +108,15 @@ def start_post_table_job(statuses: DataFrame, table: FeatureTable, checkpoint: s
                          available_now: bool = False) -> StreamingQuery:
     """Append enriched geotagged posts to the feature table, one row per post id.
 
-    Within a batch the first delivery of an id is kept; ids already stored
+    Within a batch the first delivery with a location is kept for each id; ids already stored
     are skipped.  Repeats share the creation time and so the day, which
     limits the lookup to the batch's day folders.  A batch run again after a
     restart finds its own rows stored and adds nothing, so the write is
     idempotent.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        first = st.first_deliveries(batch)
-        posts = ft.posts_to_features(
-            corpus.enrich(st.posts_from_statuses(st.geotagged_statuses(first))))
+        first = st.first_deliveries(st.geotagged_statuses(batch))
+        posts = ft.posts_to_features(corpus.enrich(st.posts_from_statuses(first)))
         posts = posts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = [r["day"] for r in posts.select("day").distinct().collect()]

@@ -16,7 +16,7 @@ from geomood.operators.features import one_row_per_fid
 from geomood.plans import jobs
 from geomood.plans.archive import enriched_dump_posts
 from geomood.sources import sinks
-from geomood.sources.feature_table import FeatureTable
+from geomood.sources.feature_table import ConcurrentWrite, FeatureTable
 
 
 def _features(spark, data_root):
@@ -80,13 +80,56 @@ def test_upsert_leaves_untouched_days_alone(spark, workdir):
         .withColumn("day", F.col("day").cast("date"))
     table = jobs.post_table(spark, f"{workdir}/posts")
     table.replace(df)
-    day1 = f"{table.current_path()}/day=2024-01-01"
-    before = sorted(os.listdir(day1))
+    before = table.current().days
+    held = sorted(os.listdir(f"{table.root}/{before['2024-01-01'][0]}"))
     table.upsert(df.where(F.col("fid") == "2").withColumn("text", F.lit("b2")))
-    assert sorted(os.listdir(day1)) == before
+    after = table.current().days
+    assert after["2024-01-01"] == before["2024-01-01"] and after["2024-01-02"] != before["2024-01-02"]
+    assert sorted(os.listdir(f"{table.root}/{after['2024-01-01'][0]}")) == held
     assert {(r.fid, r.text) for r in table.read().collect()} == {("1", "a"), ("2", "b2")}
 
 
+def test_upsert_that_empties_a_day_writes_only_changed_days(spark, workdir):
+    """Made-up posts: one moves to another day and leaves its own empty."""
+    made = spark.createDataFrame([(str(i), "x", dt.date(2024, 1, i)) for i in range(1, 6)], "fid string, text string, day date")
+    rows = made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schemas.POST_FEATURE])
+    table = jobs.post_table(spark, f"{workdir}/posts")
+    table.upsert(rows)
+    before = table.current()
+    table.upsert(rows.where("fid = '2'").withColumn("day", F.lit(dt.date(2024, 1, 4))))
+    after = table.current()
+    assert {d for d in before.days if after.days.get(d) != before.days[d]} == {"2024-01-02", "2024-01-04"}
+    assert "2024-01-02" not in after.days and after.unique
+    assert sorted((r.fid, r.day.day) for r in table.read().collect()) == [("1", 1), ("2", 4), ("3", 3), ("4", 4), ("5", 5)]
+    table.upsert(rows.where("fid = '3'").withColumn("day", F.lit(None).cast("date")))
+    assert {r.fid for r in table.read().where("day is null").collect()} == {"3"}
+    table.upsert(rows.where("fid = '3'"))
+    assert sorted(r.fid for r in table.read().collect()) == list("12345")
+
+
+def test_of_two_writers_one_fails_and_leaves_no_trace(spark, workdir, data_root, monkeypatch):
+    stored = _features(spark, data_root)
+    table, other = (jobs.post_table(spark, f"{workdir}/posts") for _ in range(2))
+    table.replace(stored)
+    write = table._write
+
+    def interrupted(rows):
+        monkeypatch.setattr(table, "_write", write)
+        other.append(stored.limit(3))
+        return write(rows)
+
+    monkeypatch.setattr(table, "_write", interrupted)
+    with pytest.raises(ConcurrentWrite):
+        table.upsert(one_row_per_fid(stored.limit(9)))
+    assert table.read().count() == stored.count() + 3
+    listed = {f.split("/")[0] for held in table.current().days.values() for f in held}
+    assert {f for f in os.listdir(table.root) if f.startswith("load=")} == listed
+    monkeypatch.setattr(table, "_write", interrupted)
+    table.append(stored.limit(2))  # rows can join whatever the other writer left
+    assert table.read().count() == stored.count() + 8
+
+
 def test_text_overwrite_replaces_earlier_contents(spark, workdir):
     path = f"{workdir}/out"
     spark.createDataFrame([("old",)], "line string").write.text(path)
