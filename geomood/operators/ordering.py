@@ -1,79 +1,39 @@
 """Global numbering without a single-task window.
 
-``row_number()`` over an unpartitioned window moves every row into one
-task.  ``with_sequence`` numbers rows 1..n in a key order instead by
-
-1. collapsing identical rows to one row with a copy count (combined
-   map-side, so a hot group of copies costs one row per partition) and
-   materialising the result once (``cut_lineage``),
-2. choosing bucket boundaries from a bounded sample of the keys, sorted by
-   Spark and brought to Spark's driver (at most ``samples_per_bucket`` rows per
-   bucket),
-3. numbering rows inside each bucket with a window partitioned by bucket,
-4. adding the number of rows in all earlier buckets (one row per bucket,
-   broadcast), and
-5. expanding each collapsed row back into its copies.
-
-Every step depends only on row contents, so recomputing any part after a
-lost executor gives the same numbers.
+``row_number()`` over an unpartitioned window moves every row into one task.
+``with_sequence`` sorts once across all partitions instead, takes each row's
+position in its partition, and adds the number of rows in earlier partitions:
+one number for each partition, whatever the number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomood.operators.parallel import cut_lineage
 
-
-def _key(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
-def _boundaries(rows: DataFrame, order: list[str], buckets: int,
-                samples_per_bucket: int) -> list:
-    total = rows.count()
-    if total == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, buckets * samples_per_bucket / total)
-    sample = (rows.select(*order).sample(False, fraction, seed=17)
-              .orderBy(*[F.col(c).asc_nulls_first() for c in order]).collect())
-    if not sample:
-        return []
-    step = max(1, len(sample) // buckets)
-    return [tuple(r) for r in sample[step::step]][:buckets - 1]
+# monotonically_increasing_id() keeps the partition above this bit, the position below it.
+POSITION_BITS = 33
 
 
-def with_sequence(df: DataFrame, order: list[str], name: str = "seq",
-                  buckets: int | None = None, samples_per_bucket: int = 20) -> DataFrame:
+def with_sequence(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
     """Add ``name`` = 1..n following ascending ``order`` columns, nulls first.
 
-    Rows equal in every column may take either of their positions.
+    Identical rows are sorted as one row with a count, combined map-side, so
+    a large group of copies stays small until it has its place.  They may
+    take any of their positions.  The sorted rows are materialised once, so
+    a lost executor can't change a number.
     """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = df.columns
-    copies = cut_lineage(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
-    bounds = _boundaries(copies, order, n, samples_per_bucket)
-    if bounds:
-        types = {f.name: f.dataType for f in df.schema.fields}
-        literal = F.array(*[F.struct(*[F.lit(v).cast(types[c]).alias(c) for v, c in zip(b, order)])
-                            for b in bounds])
-        key = _key(order)
-        bucket = F.size(F.filter(literal, lambda b: b <= key))
-    else:
-        bucket = F.lit(0)
-    keyed = copies.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
-                                   .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(
-        *[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
-    placed = keyed.withColumn("_before", F.sum("_copies").over(within) - F.col("_copies"))
-    first = F.col("_offset") + F.col("_before") + 1
-    out = (placed.join(F.broadcast(offsets), "_bucket")
-           .withColumn(name, F.explode(F.sequence(first, first + F.col("_copies") - 1))))
-    return out.select(name, *cols)
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    placed = cut_lineage(
+        copies.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", POSITION_BITS).alias("_part")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(part).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    position = F.col("_at").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    return (placed.withColumn("_part", part).join(offsets, "_part")
+            .select((F.col("_offset") + position + 1).alias(name), *df.columns))

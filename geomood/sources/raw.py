@@ -16,11 +16,12 @@ def read_view_dumps(spark: SparkSession, path: str) -> DataFrame:
     """View dump files as ``(dump, line_no, line)``, envelope lines included.
 
     Files are read as text and split like any large input; each line knows
-    its file and the start of its split from the ``_metadata`` column.  Lines
-    are numbered inside their split (a group bounded by the split size) and
-    shifted by the line counts of the file's earlier splits, so line numbers
-    are exact 0-based positions, also for dumps of one name in different folders.  Lines end at LF, CRLF or CR; the
-    terminator is not kept.
+    its file and the start of its split from the ``_metadata`` column.  A
+    split's rows have consecutive row ids, so a line's number is its row id
+    less the split's first one, plus the lines of the file's earlier splits:
+    exact 0-based positions with two numbers for each split, and no line is
+    sorted.  Dumps of one name in different folders are numbered apart.
+    Lines end at LF, CRLF or CR; the terminator is not kept.
     """
     raw = (spark.read.text(path)
            .select(F.col("_metadata.file_name").alias("dump"),
@@ -28,15 +29,12 @@ def read_view_dumps(spark: SparkSession, path: str) -> DataFrame:
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_order"),
                    F.col("value").alias("line")))
-    in_split = Window.partitionBy("_file", "_block").orderBy("_order")
-    numbered = raw.withColumn("_pos", F.row_number().over(in_split) - 1)
-    splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_order").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, ["_file", "_block"])
-            .select("dump", (F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"),
-                    "line"))
+                            (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return (raw.join(offsets, ["_file", "_block"])
+            .select("dump", (F.col("_offset") + F.col("_order")).cast("long").alias("line_no"), "line"))
 
 
 def read_status_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -98,11 +96,6 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
                       trimmed_double("lon").alias("lon"))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
 def write_status_archive(statuses: DataFrame, path: str) -> None:
     """Store raw statuses as JSON lines that ``read_status_archive`` reads back exactly."""
     (statuses.write.mode("overwrite")
