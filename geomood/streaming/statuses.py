@@ -18,23 +18,22 @@ restart after a stop resumes without losing or repeating input:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from geomood import schemas
 from geomood.functions.times import parse_feed_time
 from geomood.operators import corpus, features as ft, statuses as st
 from geomood.sources.feature_table import FeatureTable
-from geomood.sources.files import list_dirs
 from geomood.sources.sinks import write_text_overwrite
+from geomood.streaming.earliest import ROCKSDB, STATE_STORE, earliest_deliveries
 
 DEFAULT_TRIGGER = "10 seconds"
-_DELIVERIES = T.StructType([*schemas.STATUS.fields, T.StructField("batch", T.LongType())])
 
 
 def read_status_stream(spark: SparkSession, path: str,
@@ -134,39 +133,16 @@ def start_post_table_job(statuses: DataFrame, table: FeatureTable, checkpoint: s
     return _start(statuses.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
 
 
-def start_dedup_job(statuses: DataFrame, output_path: str, checkpoint: str, delay: str = "1 hour",
+def start_dedup_job(statuses: DataFrame, output_path: str, checkpoint: str, delay: dt.timedelta = dt.timedelta(hours=1),
                     trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False) -> StreamingQuery:
-    """Keep the earliest delivery of every id, dropping those up to ``delay`` after it.
-
-    A batch keeps its earliest row of each id unless a stored one arrived
-    within ``delay`` before it.  Only stored rows that recent are looked up,
-    by the arrival times in the Parquet footers.  Each batch writes
-    ``output_path/batch=<id>``, so one run again after a restart replaces
-    only its own rows.  ``read_deliveries`` reads the result.
-    """
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = st.first_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            new = first
-            if list_dirs(spark, output_path):
-                span = F.expr(f"interval {delay}")
-                since = first.agg((F.min("received_at") - span).alias("since")).first()["since"]
-                stored = (spark.read.schema(_DELIVERIES).parquet(output_path)
-                          .where((F.col("batch") < batch_id) & (F.col("received_at") >= F.lit(since)))
-                          .select(F.col("id").alias("_id"), F.col("received_at").alias("_at")))
-                new = first.join(stored, (F.col("id") == F.col("_id")) & (F.col("_at") >= F.col("received_at") - span),
-                                 "left_anti")
-            new.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
-        finally:
-            first.unpersist()
-
-    return _start(statuses.writeStream.foreachBatch(each_batch), checkpoint, trigger, available_now)
-
-
-def read_deliveries(spark: SparkSession, output_path: str) -> DataFrame:
-    """Statuses kept by ``start_dedup_job``."""
-    return spark.read.schema(_DELIVERIES).parquet(output_path).drop("batch")
+    """Append the earliest delivery of every id to Parquet files, dropping those up to ``delay`` after it."""
+    session = statuses.sparkSession
+    before = session.conf.get(STATE_STORE)
+    session.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return start_file_sink(earliest_deliveries(statuses, delay), output_path, checkpoint, trigger, available_now)
+    finally:
+        session.conf.set(STATE_STORE, before)
 
 
 def hourly_volume(statuses: DataFrame, delay: str = "2 hours") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ def test_dedup_keeps_the_earliest_of_one_batch(spark, workdir, data_root):
     _write_feed(spark, early.unionByName(late), f"{workdir}/feed", 5)
     stream = ss.read_status_stream(spark, f"{workdir}/feed")
     _run(ss.start_dedup_job(stream, f"{workdir}/out", f"{workdir}/chk", available_now=True))
-    got = ss.read_deliveries(spark, f"{workdir}/out")
+    got = spark.read.schema(schemas.STATUS).parquet(f"{workdir}/out")
     assert got.exceptAll(early).count() == 0 and early.exceptAll(got).count() == 0
 
 
@@ -111,7 +112,7 @@ def test_dedup_across_batches(spark, workdir, data_root):
     _write_feed(spark, statuses, f"{workdir}/feed", 3)
     stream = ss.read_status_stream(spark, f"{workdir}/feed", max_files_per_trigger=1)
     _run(ss.start_dedup_job(stream, f"{workdir}/out", f"{workdir}/chk", available_now=True))
-    got = ss.read_deliveries(spark, f"{workdir}/out")
+    got = spark.read.schema(schemas.STATUS).parquet(f"{workdir}/out")
     first = st.first_deliveries(statuses)
     # Every first delivery is present; any extra row is a repeat arriving over an hour later.
     assert first.exceptAll(got).count() == 0
@@ -121,6 +122,26 @@ def test_dedup_across_batches(spark, workdir, data_root):
     assert extra.count() == 0
 
 
+def test_dedup_forgets_ids_after_the_delay(spark, workdir, data_root):
+    """One made-up status delivered again after 30, 70 and 75 minutes, while the stream goes on for a day."""
+    one = _statuses(spark, data_root).limit(1)
+    at = one.first().received_at
+    later = [0, 30, 70, 75, *range(180, 1500, 60)]
+    for i, minutes in enumerate(later):
+        made = one if minutes < 100 else one.withColumn("id", F.lit(minutes).cast("long"))
+        made = made.withColumn("received_at", F.lit(at + dt.timedelta(minutes=minutes)))
+        _write_feed(spark, made, f"{workdir}/feed-{i}", 1)
+        os.makedirs(f"{workdir}/feed", exist_ok=True)
+        os.rename(f"{workdir}/feed-{i}/000.json", f"{workdir}/feed/{i:03d}.json")
+        os.utime(f"{workdir}/feed/{i:03d}.json", (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = ss.read_status_stream(spark, f"{workdir}/feed", max_files_per_trigger=1)
+    query = ss.start_dedup_job(stream, f"{workdir}/out", f"{workdir}/chk", available_now=True)
+    _run(query)
+    got = spark.read.schema(schemas.STATUS).parquet(f"{workdir}/out").where(F.col("id") == one.first().id)
+    assert sorted((r.received_at - at).total_seconds() / 60 for r in got.collect()) == [0, 70]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 12
+
+
 def _closed_stream(spark, statuses, folder):
     """The feed in one file, then a status made up to close every hour before it."""
     last = statuses.agg(F.max("received_at")).first()[0]
