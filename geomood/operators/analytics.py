@@ -192,10 +192,6 @@ def approx_term_heavy_hitters(stored: DataFrame, min_share: float = 0.01) -> Dat
     return counts.where(F.col("posts") >= n_posts * min_share).select("term", "posts")
 
 
-def share_within(df: DataFrame, key: str, count_col: str = "posts") -> DataFrame:
-    return df.withColumn("share", F.col(count_col) / F.sum(count_col).over(Window.partitionBy(key)))
-
-
 def rainfall_band(rainfall) -> F.Column:
     return (F.when(rainfall == 0, "dry").when((rainfall > 0) & (rainfall <= 5), "light")
             .when(rainfall > 5, "wet"))

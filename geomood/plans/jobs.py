@@ -6,8 +6,9 @@
   geo-referenced observations stored as a day-partitioned table.
 * ``export_view``: statuses -> time-ordered JSON view rows.
 
-The enriched posts are persisted because three outputs read them; if an
-executor is lost its share is recomputed from the input.
+The enriched posts are persisted because three outputs read them, and the
+parsed lines while rejects are written too; if an executor is lost its share
+is recomputed from the input.
 """
 
 from __future__ import annotations
@@ -62,13 +63,16 @@ def run_archive_job(spark: SparkSession, lines: DataFrame, dictionary_path: str,
     to the writer, counted before the one-row-per-id step.
     """
     parsed = views.parse_dump_lines(lines)
+    if rejects_path:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     rejects = (parsed.where(F.col("_reason").isNotNull())
                .select("dump", "line_no", "line", F.col("_reason").alias("reason")))
-    if rejects_path:
-        rejects.write.mode("overwrite").parquet(rejects_path)
     enriched = (corpus.enrich(views.posts_from_parsed(parsed))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
+        if rejects_path:
+            rejects.write.mode("overwrite").parquet(rejects_path)
+            rejects = spark.read.schema(rejects.schema).parquet(rejects_path)
         write_text_overwrite(corpus.dictionary(enriched), dictionary_path)
         counted = Observation("archive_rows")
         observed = enriched.observe(counted, F.count(F.lit(1)).alias("rows"))
@@ -77,6 +81,8 @@ def run_archive_job(spark: SparkSession, lines: DataFrame, dictionary_path: str,
         rows = int(counted.get["rows"])
     finally:
         enriched.unpersist()
+        if rejects_path:
+            parsed.unpersist()
     return ArchiveResult(rows_written=rows, rejects=rejects)
 
 

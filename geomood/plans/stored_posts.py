@@ -232,6 +232,13 @@ def sentiment_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFra
                  F.avg("max_temperature").alias("mean_max_temperature")))
 
 
+SENTIMENT_BY_TEMPERATURE_BAND_SQL = f"""
+SELECT CASE WHEN max_temperature < 15 THEN 'cool' WHEN max_temperature < 25 THEN 'mild'
+            WHEN max_temperature < 35 THEN 'warm' ELSE 'hot' END AS band,
+       count(*) AS posts, avg(TRY_CAST(s.sentiment AS DOUBLE)) AS mean_sentiment,
+       avg(max_temperature) AS mean_max_temperature
+FROM ({POST_NEAREST_STATION_WEATHER_SQL}) JOIN {_STORED_SQL} s USING (fid) GROUP BY band"""
+
 TERM_SENTIMENT_SQL = f"""
 SELECT term, count(*) AS posts, avg(TRY_CAST(sentiment AS DOUBLE)) AS mean_sentiment
 FROM (SELECT DISTINCT fid, sentiment, unnest(CAST(json(tokens) AS VARCHAR[])) AS term

@@ -28,8 +28,3 @@ def write_text_single_file(lines: DataFrame, path: str, column: str | None = Non
     if files.exists(spark, path):
         raise FileExistsError(path)
     lines.select(col).repartition(1).write.mode("errorifexists").text(path)
-
-
-def write_json_lines(docs: DataFrame, path: str, column: str = "json") -> None:
-    """Replace the folder with JSON lines taken from a text column."""
-    write_text_overwrite(docs, path, column)
