@@ -112,7 +112,9 @@ class LanguageModel:
         return [np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)) for words in texts]
 
     def label(self, texts: list[str]) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
-        """Main language, its share of the letters and the spans of several texts."""
+        """Main language, its share of the letters and the spans of several texts; "und" if none was learnt."""
+        if not self.languages:
+            return [("und", 0.0, [])] * len(texts)
         scores, letters, start, size = [], [], 0, 0
         for stop, text in enumerate(texts, 1):
             size += len(text)
@@ -151,7 +153,8 @@ def best_paths(scores: list[np.ndarray], penalty: float = SWITCH_PENALTY) -> lis
     longest = int(sizes.max(initial=0))
     active = np.searchsorted(-sizes[order], -np.arange(longest), side="left")
     count = flat.shape[1]
-    came, own = np.zeros(flat.shape, np.int8), np.arange(count, dtype=np.int8)
+    number = np.min_scalar_type(-count)
+    came, own = np.zeros(flat.shape, number), np.arange(count, dtype=number)
     value = np.zeros((len(scores), count))
     for t in range(longest):
         at = first[:active[t]] + t
@@ -161,8 +164,8 @@ def best_paths(scores: list[np.ndarray], penalty: float = SWITCH_PENALTY) -> lis
         stay = before >= switched
         came[at] = np.where(stay, own, top[:, None])
         value[:active[t]] = np.where(stay, before, switched) + flat[at]
-    path = np.zeros(len(flat), np.int8)
-    state = value.argmax(1).astype(np.int8)
+    path = np.zeros(len(flat), number)
+    state = value.argmax(1).astype(number)
     for t in range(longest - 1, -1, -1):
         at = first[:active[t]] + t
         path[at] = state[:active[t]]

@@ -4,7 +4,7 @@ Encoding keeps an agenda of adjacent symbol pairs ordered by the score of
 the piece they form.  The best pair merges first, the leftmost on ties, and
 its new neighbours join the agenda.  Spaces and line ends bound the pieces
 of such vocabularies, so a text is encoded word by word and each word's ids
-are remembered.  Every new word is also encoded by the sentencepiece
+are remembered while the word keeps coming up.  Every new word is also encoded by the sentencepiece
 library in the same Arrow batch, and the two must agree.
 """
 
@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import sentencepiece
@@ -26,13 +26,18 @@ from geomood.sources.tables import read_table
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 REMEMBERED_LENGTH = 40
 POSITION = (1 << 32) - 1
 
 
 class PieceCodec:
-    """Encoder over one model; ``words`` holds the ids of words met so far."""
+    """Encoder over one model.
+
+    ``words`` holds the ids of words met lately.  Once it is full it becomes
+    ``earlier`` and starts anew, and words met again move back to it, so only
+    words that stay away are forgotten.
+    """
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -50,9 +55,35 @@ class PieceCodec:
         if joined or len(probe) != 3 or any(library.is_unused(i) for i in kept):
             raise ValueError("not a merge vocabulary whose pieces end at spaces")
         self.words: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
 
     def merge(self, word: str) -> tuple[int, ...]:
         """Ids of one word from the score-ordered agenda."""
+        pieces = self.merge_short(word) if len(word) <= REMEMBERED_LENGTH else self.merge_long(word)
+        try:
+            return tuple([self.ids[piece] for piece in pieces])
+        except KeyError:
+            spelt = [[self.ids[piece]] if piece in self.ids
+                     else [self.bytes[b] for b in piece.encode("utf-8", "replace")] for piece in pieces]
+            return tuple(chain.from_iterable(spelt))
+
+    def merge_short(self, word: str) -> list[str]:
+        """Pieces of a short word; its agenda is a list, searched for the best pair."""
+        symbols, rank_of = [*word], self.ranks.get
+        agenda = [rank_of(a + b, POSITION) for a, b in pairwise(word)]
+        while agenda and (best := min(agenda)) < POSITION:
+            at = agenda.index(best)
+            piece = symbols[at] + symbols.pop(at + 1)
+            symbols[at] = piece
+            del agenda[at]
+            if at:
+                agenda[at - 1] = rank_of(symbols[at - 1] + piece, POSITION)
+            if at < len(agenda):
+                agenda[at] = rank_of(piece + symbols[at + 1], POSITION)
+        return symbols
+
+    def merge_long(self, word: str) -> list[str]:
+        """Pieces of a word of any length; its agenda is a heap over linked symbols."""
         size, rank_of = len(word), self.ranks.get
         symbols = [*word, ""]
         agenda = [rank << 32 | at for at in range(size - 1)
@@ -76,13 +107,7 @@ class PieceCodec:
                 if (previous := before[at]) >= 0:
                     if (rank := rank_of(symbols[previous] + piece)) is not None:
                         heappush(agenda, rank << 32 | previous)
-        pieces = [symbol for symbol in symbols if symbol]
-        try:
-            return tuple([self.ids[piece] for piece in pieces])
-        except KeyError:
-            spelt = [[self.ids[piece]] if piece in self.ids
-                     else [self.bytes[b] for b in piece.encode("utf-8", "replace")] for piece in pieces]
-            return tuple(chain.from_iterable(spelt))
+        return [symbol for symbol in symbols if symbol]
 
     def learn(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """Ids of new words, each compared with the library's.
@@ -103,15 +128,20 @@ class PieceCodec:
         if not text:
             return []
         words = WORDS(SPACE + text.replace(" ", SPACE))
-        if new := set(words).difference(self.words):
-            found = self.learn(list(new))
-            if len(self.words) > REMEMBERED:
-                self.words = {word: self.words[word] for word in set(words).difference(new)}
-            self.words.update(found)
+        new = []
+        for word in set(words).difference(self.words):
+            if ids := self.earlier.get(word):
+                self.words[word] = ids
+            else:
+                new.append(word)
+        if new:
+            self.words.update(self.learn(new))
         ids = list(chain.from_iterable(map(self.words.__getitem__, words)))
         for word in new:
             if len(word) > REMEMBERED_LENGTH:
                 del self.words[word]
+        if len(self.words) > REMEMBERED:
+            self.earlier, self.words = self.words, {}
         return ids
 
     def decode(self, ids: list[int]) -> str:

@@ -122,3 +122,24 @@ def test_shards_of_few_or_equal_rows(spark):
 def test_shards_need_no_python(spark):
     docs = spark.createDataFrame([(i, "a" * i) for i in range(50)], "doc_id long, text string")
     assert "Python" not in shards.shard_documents(docs, 3)._jdf.queryExecution().toString().replace("PythonRDD", "")
+
+
+def test_language_paths_of_many_languages_and_of_none(spark):
+    """Best paths against all paths, labels among 200 made-up languages, and no labelled row at all."""
+    from itertools import product
+
+    import numpy as np
+
+    from geomood.llm import languages
+    random = np.random.default_rng(2)
+    texts = [random.normal(0, 9, (n, 3)) for n in (1, 4, 6, 3)]
+    for scores, path in zip(texts, languages.best_paths(texts, 5.0)):
+        value = lambda p: sum(scores[i, s] for i, s in enumerate(p)) - 5.0 * sum(a != b for a, b in zip(p, p[1:]))
+        assert value(path) == pytest.approx(max(map(value, product(range(3), repeat=len(scores)))))
+    words = {f"l{i:03d}": "".join(RANDOM.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for i in range(200)}
+    docs = spark.createDataFrame([(i, " ".join([w] * 20), lang) for i, (lang, w) in enumerate(words.items())] * 2 + [(900, None, "l001")],
+                                 "doc_id long, text string, lang string").withColumn("score", F.lit("x"))
+    for rows, want in ((docs, lambda r: r.lang if r.text else "und"), (docs.withColumn("lang", F.lit(None).cast("string")), lambda r: "und")):
+        model = languages.fit_languages(rows)
+        got = rows.select("text", "lang", languages.language_labels(F.col("text"), model).alias("found")).collect()
+        assert len(got) == 401 and all(r.found.lang == want(r) for r in got)
