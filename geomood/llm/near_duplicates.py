@@ -272,7 +272,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .select(F.col("node").alias("doc_id"), "n_shingles",
                       F.coalesce("component_id", "node").alias("component_id"),
                       F.coalesce("n_copies", F.lit(1)).alias("n_copies")))
-    return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return result.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"),
+                         "n_copies")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

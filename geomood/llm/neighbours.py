@@ -217,8 +217,8 @@ def nearest_neighbours(rows: DataFrame, is_query, count: int = 10) -> DataFrame:
     ``rows`` has vec_id and embedding; ``is_query`` is a condition on them.
     All rows but the query itself are candidates, and ties go to the smaller
     vec_id.  Vectors that are null, zero, or hold a null or non-finite
-    component take no part, nor do those whose length differs from that of
-    the smallest vec_id; rows with a null vec_id are left out.  Equal
+    component take no part, nor do those whose length isn't the most frequent
+    one (the smaller on ties); rows with a null vec_id are left out.  Equal
     vectors are one node of the graph, so large groups of them cost one.
     Repeated rows of one vec_id count once.  Up to 512 pivots reach the
     driver.
@@ -228,8 +228,8 @@ def nearest_neighbours(rows: DataFrame, is_query, count: int = 10) -> DataFrame:
     scratch = Scratch(spark)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    width = (valid.agg(F.min(F.struct("vec_id", F.size("embedding").alias("n"))).alias("x")).first()["x"] or {"n": 0})["n"]
-    valid = valid.where(F.size("embedding") == width)
+    widths = valid.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    valid = valid.where(F.size("embedding") == (widths.width if widths else 0))
     valid = valid.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), is_query.alias("asked"))
     vectors = scratch.keep(valid.groupBy("vector").agg(F.min("vec_id").alias("node")))
     members = scratch.keep(valid.join(vectors, "vector").select("vec_id", "node", "asked").distinct())

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from geomood.llm import contamination
+from geomood.llm import contamination, neighbours
 
 RANDOM = random.Random(8)
 WORDS = ["".join(RANDOM.choices("abcdefghij", k=6)) for _ in range(400)]
@@ -56,3 +56,10 @@ def test_overlaps_equal_comparing_every_alignment(spark):
     assert sorted(str(r.doc_id) for r in clean.collect()) == sorted({str(i) for i in range(len(texts))} - {g[0] for g in got})
     for one, other in ((docs.limit(0), benchmark), (docs, benchmark.limit(0))):
         assert contamination.benchmark_overlaps(one, other).count() == 0
+
+
+def test_a_malformed_first_vector_does_not_hide_the_others(spark):
+    rows = [(0, [1.0])] + [(i, [float(i), 1.0]) for i in range(1, 31)]
+    made = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(made, F.col("vec_id") % 10 == 0, 3).collect()
+    assert {r.query_id for r in got} == {10, 20, 30} and len(got) == 9 and all(r.vec_id for r in got)
