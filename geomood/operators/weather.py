@@ -179,11 +179,14 @@ def weather_from_features(features: DataFrame) -> DataFrame:
         F.col("maxwindspeed").alias("max_wind_speed"), "mslp")
 
 
-def daily_observations(weather: DataFrame) -> DataFrame:
-    """Weather rows with identical repeats collapsed, day parsed, measures typed."""
-    return weather.distinct().select(
-        "station_id", parse_day("date").alias("day"),
-        *[measure(c).alias(c) for c in schemas.WEATHER_NUMERIC_COLUMNS])
+def daily_observations(weather: DataFrame, measures: list[str] = schemas.WEATHER_NUMERIC_COLUMNS) -> DataFrame:
+    """Weather rows with repeats collapsed, day parsed and the given measures typed.
+
+    Rows of one station and date are copies of each other, so only the
+    columns asked for are read and shuffled.
+    """
+    return weather.select("station_id", "date", *measures).distinct().select(
+        "station_id", parse_day("date").alias("day"), *[measure(c).alias(c) for c in measures])
 
 
 def monthly_summary(obs: DataFrame) -> DataFrame:

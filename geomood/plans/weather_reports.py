@@ -67,7 +67,7 @@ def weather_doc_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily weather summarised per calendar month."""
-    return wx.monthly_summary(wx.daily_observations(_weather(spark, data_dir)))
+    return wx.monthly_summary(wx.daily_observations(_weather(spark, data_dir), ["max_temp", "min_temp", "rainfall", "mslp_9am"]))
 
 
 def weather_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,12 @@ def weather_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's rainfall over the seven days ending on each observed day."""
-    return wx.rolling_rainfall(wx.daily_observations(_weather(spark, data_dir)))
+    return wx.rolling_rainfall(wx.daily_observations(_weather(spark, data_dir), ["rainfall"]))
 
 
 def weather_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station days whose maximum temperature is over 2.5 deviations from the month mean."""
-    return wx.anomalies(wx.daily_observations(_weather(spark, data_dir)))
+    return wx.anomalies(wx.daily_observations(_weather(spark, data_dir), ["max_temp"]))
 
 
 def station_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def station_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's 10th, 50th and 90th percentile of daily maximum temperature."""
-    return wx.max_temperature_quantiles(wx.daily_observations(_weather(spark, data_dir)))
+    return wx.max_temperature_quantiles(wx.daily_observations(_weather(spark, data_dir), ["max_temp"]))
 
 
 # ---- reference SQL (DuckDB) over the same tables, used by the tests ----------
