@@ -10,8 +10,9 @@ their sets have a Jaccard similarity of 0.75 or more.
    short signatures already look similar become candidates.
 3. The best candidates of each class are confirmed on full shingle sets and
    joined to components.  A second pass over the classes involved proposes
-   neighbours that are still in different components, and confirms all of
-   them, so large groups cost few comparisons and keep their stragglers.
+   neighbours that are still in different components.  As one link joins two
+   components, a class confirms only its best candidates in each other one, so
+   large groups cost few comparisons and keep their stragglers.
 4. In a crowded region a class doesn't meet all others that way.  Such regions
    are sorted anew, and all their classes are compared with the most linked
    one, as filled-in copies of a form may resemble only the form.  This goes
@@ -41,7 +42,14 @@ DEPTH = 8
 SHORTEST_PREFIX = 2
 LOOK_BACK = 32
 LIKELY = 0.57
+#: The same for sketches, which tell similarities apart to about 0.025.
+SKETCH_LIKELY = 0.65
+SKETCH_BITS = 9
+EVEN_BITS = np.uint64(0x5555555555555555)
 FIRST_LINKS = 3
+#: Candidates that a class confirms in each other component a turn.
+LINKS_BETWEEN = 8
+PAIR = ["a", "b", "alike", "a_component", "b_component"]
 #: Ids sent to every task, 8 bytes each, to read only their texts; more are joined by a shuffle.
 MOST_SENT = 4_000_000
 SIZE = ORDERS * DEPTH
@@ -76,21 +84,48 @@ def signature(found: np.ndarray) -> np.ndarray:
     return (spread(low) >> np.uint64(32)).astype(">u4")
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """The smallest shingle hash in each of 512 equal ranges, as 1, 2 or 3 in two bits; 0 where there is none."""
+    ranges = (found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    codes = np.zeros(1 << SKETCH_BITS, np.uint8)
+    codes[ranges[first]] = found[first] % np.uint64(3) + np.uint64(1)
+    return (codes[::4] << 6 | codes[1::4] << 4 | codes[2::4] << 2 | codes[3::4]).tobytes()
+
+
+def sketched_similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity of sketches, row by row; a third of unequal values look equal."""
+    one, other = one.view(np.uint64), other.view(np.uint64)
+    filled, other_filled = (one | one >> np.uint64(1)) & EVEN_BITS, (other | other >> np.uint64(1)) & EVEN_BITS
+    differ = one ^ other
+    both = filled & other_filled
+    equal = both & ~(differ | differ >> np.uint64(1))
+    n_both, n_any, n_equal = (np.bitwise_count(x).sum(1, dtype=np.int64) for x in (both, filled | other_filled, equal))
+    return (3 * n_equal - n_both) / 2 / np.maximum(n_any, 1)
+
+
+def short_similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity from two bits of every MinHash value; a quarter of unequal values look equal."""
+    return (EQUAL_PAIRS[one ^ other].sum(1) / SIZE - 1 / 4) * 4 / 3
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, signatures = [], [], []
+        sizes, digests, signatures, sketches = [], [], [], []
         for text in batch.column(1):
             found = shingles(text.as_py())
             sizes.append(len(found))
             digests.append(xxhash.xxh3_128_digest(found.tobytes()))
             signatures.append(signature(found).tobytes())
+            sketches.append(sketch(found))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(signatures, pa.binary())], names=["node", "version", "n_shingles", "digest", "signature"])
+             pa.array(signatures, pa.binary()), pa.array(sketches, pa.binary())],
+            names=["node", "version", "n_shingles", "digest", "signature", "sketch"])
 
 
-def _forest(turn: int):
-    """Each class once per order: its sort key there, and two bits of every MinHash value.
+def _forest(turn: int, sketched: bool):
+    """Each class once per order: its sort key there, and two bits of every MinHash value or its sketch.
 
     With every turn, other values follow the prefix that makes a region.
     """
@@ -100,14 +135,14 @@ def _forest(turn: int):
             values = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u4").reshape(count, SIZE)
             bits = (values & 3).astype(np.uint8)
             short = bits[:, ::4] << 6 | bits[:, 1::4] << 4 | bits[:, 2::4] << 2 | bits[:, 3::4]
-            texts = [row.tobytes() for row in short]
+            texts = batch.column(3) if sketched else pa.array([row.tobytes() for row in short], pa.binary())
             for order in range(ORDERS):
                 used = np.arange(order * DEPTH, (order + 1) * DEPTH)
                 used[SHORTEST_PREFIX:] = (used[SHORTEST_PREFIX:] + turn * DEPTH) % SIZE
                 keys = np.ascontiguousarray(values[:, used])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(count, order, np.int32)), pa.array([row.tobytes() for row in keys], pa.binary()),
-                     batch.column(0), batch.column(2), pa.array(texts, pa.binary())],
+                     batch.column(0), batch.column(2), texts],
                     names=["place", "key", "node", "component", "short"])
     return run
 
@@ -119,7 +154,10 @@ def _neighbours(nearest_only: bool):
     two values of its key and are not in its component.  With
     ``nearest_only`` just the closest likely neighbour is kept, and a row
     with more such rows before it but no likely one is paired with itself.
+    Otherwise the rows hold sketches.
     """
+    similarity, limit = (short_similarity, LIKELY) if nearest_only else (sketched_similarity, SKETCH_LIKELY)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
         for batch in batches:
@@ -132,25 +170,27 @@ def _neighbours(nearest_only: bool):
             region = keys[:, 0].astype(np.uint64) << np.uint64(32) | keys[:, 1]
             region = spread(region) + places
             node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
-            short = np.frombuffer(b"".join(rows["short"].to_pylist()), np.uint8).reshape(count, SIZE // 4)
+            short = np.frombuffer(b"".join(rows["short"].to_pylist()), np.uint8).reshape(count, -1)
             done = np.zeros(count, bool)
             for back in range(1, min(LOOK_BACK, count - 1) + 1):
                 at = np.flatnonzero((region[back:] == region[:-back]) & (component[back:] != component[:-back])) + back
                 at = at[(at >= known) & ~done[at]]
                 if not len(at):
                     continue
-                alike = EQUAL_PAIRS[short[at] ^ short[at - back]].sum(1) / SIZE
-                likely = (alike - 1 / 4) * 4 / 3 >= LIKELY
+                alike = similarity(short[at], short[at - back])
+                likely = alike >= limit
                 at, alike = at[likely], alike[likely]
                 if nearest_only:
                     done[at] = True
-                a, b = node[at], node[at - back]
+                swap = node[at] > node[at - back]
+                a, b = np.where(swap, at - back, at), np.where(swap, at, at - back)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(alike)], names=["a", "b", "alike"])
+                    [pa.array(column) for column in (node[a], node[b], alike, component[a], component[b])], names=PAIR)
             if nearest_only and count > LOOK_BACK:
                 at = np.flatnonzero(region[LOOK_BACK:] == region[:-LOOK_BACK]) + LOOK_BACK
-                own = pa.array(node[at[(at >= known) & ~done[at]]])
-                yield pa.RecordBatch.from_arrays([own, own, pa.array(np.zeros(len(own)))], names=["a", "b", "alike"])
+                at = at[(at >= known) & ~done[at]]
+                own, group = pa.array(node[at]), pa.array(component[at])
+                yield pa.RecordBatch.from_arrays([own, own, pa.array(np.zeros(len(at))), group, group], names=PAIR)
     return run
 
 
@@ -159,23 +199,35 @@ def _region() -> Column:
     return F.xxhash64("place", F.substring("key", 1, 4 * SHORTEST_PREFIX))
 
 
-def forest(classes: DataFrame, turn: int = 0) -> DataFrame:
-    """All orders of ``classes`` (node, signature, component)."""
-    return (classes.select("node", "signature", "component")
-            .mapInArrow(_forest(turn), "place int, key binary, node long, component long, short binary"))
+def forest(classes: DataFrame, turn: int = 0, sketched: bool = True) -> DataFrame:
+    """All orders of ``classes`` (node, signature, component, sketch)."""
+    return (classes.select("node", "signature", "component", "sketch")
+            .mapInArrow(_forest(turn, sketched), "place int, key binary, node long, component long, short binary"))
 
 
 def candidate_pairs(rows: DataFrame, nearest_only: bool) -> DataFrame:
     """Distinct likely pairs from all orders in ``rows``, a result of ``forest``."""
     ordered = rows.repartitionByRange("place", "key", "node").sortWithinPartitions("place", "key", "node")
-    pairs = ordered.mapInArrow(_neighbours(nearest_only), "a long, b long, alike double")
-    return pairs.groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    pairs = ordered.mapInArrow(_neighbours(nearest_only), "a long, b long, alike double, a_component long, b_component long")
+    return pairs.groupBy("a", "b", "a_component", "b_component").agg(F.max("alike").alias("alike"))
+
+
+def best_between(pairs: DataFrame) -> DataFrame:
+    """The most alike of the ``pairs`` that each class has with each other component.
+
+    The most alike pair of two components always stays.
+    """
+    for own, other, component in (("a", "b", "b_component"), ("b", "a", "a_component")):
+        best = Window.partitionBy(own, component).orderBy(F.desc("alike"), other)
+        pairs = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= LINKS_BETWEEN).drop("rank")
+    return pairs
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        one, other = (np.frombuffer(b"".join(batch.column(at).to_pylist()), np.uint8).reshape(-1, SIZE // 4) for at in (2, 3))
-        likely = pa.array((EQUAL_PAIRS[one ^ other].sum(1) / SIZE - 1 / 4) * 4 / 3 >= LIKELY)
+        one, other = (np.frombuffer(b"".join(batch.column(at).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                      for at in (2, 3))
+        likely = pa.array(sketched_similarity(one, other) >= SKETCH_LIKELY)
         yield pa.RecordBatch.from_arrays([batch.column(0).filter(likely), batch.column(1).filter(likely)], names=["a", "b"])
 
 
@@ -222,17 +274,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
     read = texts.select("node", "text", F.xxhash64("text").alias("version"))
     signed = scratch.keep(read.mapInArrow(
-        _signatures, "node long, version long, n_shingles long, digest binary, signature binary"))
+        _signatures, "node long, version long, n_shingles long, digest binary, signature binary, sketch binary"))
     members = scratch.keep(signed.groupBy("node").agg(F.min(F.struct("version", "digest", "n_shingles")).alias("set"))
                            .select("node", "set.digest", "set.n_shingles"))
     classes = (members.where("n_shingles > 0").groupBy("digest")
                .agg(F.min("node").alias("node"), F.count("*").alias("n_copies")))
-    signatures = signed.select("node", "digest", "signature")
+    signatures = signed.select("node", "digest", "signature", "sketch")
     classes = scratch.keep(classes.join(signatures, ["node", "digest"]).dropDuplicates(["node", "digest"])
                            .withColumn("component", F.col("node")))
     scratch.drop(signed)
 
-    pairs = scratch.keep(candidate_pairs(forest(classes), nearest_only=True))
+    pairs = scratch.keep(candidate_pairs(forest(classes, sketched=False), nearest_only=True).select("a", "b", "alike"))
     each = pairs.union(pairs.select("b", "a", "alike")).toDF("node", "other", "alike")
     involved = scratch.keep(classes.join(each.select("node").distinct(), "node"))
     each = each.where("node <> other")
@@ -261,7 +313,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         central = scratch.keep(confirm(central_pairs(in_crowds(final, turn), links).distinct(), bodies))
         final = merged_components(final, central, scratch)
         rows = in_crowds(final, turn) if turn else forest(grouped(final))
-        near = scratch.keep(confirm(candidate_pairs(rows, nearest_only=False), bodies))
+        near = scratch.keep(confirm(best_between(candidate_pairs(rows, nearest_only=False)), bodies))
         final = merged_components(final, near, scratch)
         links, turn = central.union(near), turn + 1
     scratch.drop(pairs, involved, bodies, first, crowded)

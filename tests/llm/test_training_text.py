@@ -129,6 +129,29 @@ def test_near_duplicates_of_one_form(spark):
     assert len(alike) > 500 and alike <= got
 
 
+def test_sketches_estimate_similarity():
+    """Sets of 1 to 5,000 values: pairs at the limit of similarity stay above the limit for sketches."""
+    generator = np.random.default_rng(5)
+    for size in (1, 7, 40, 150, 700, 5000):
+        for _ in range(100):
+            values = np.unique(generator.integers(0, 2**64, size, np.uint64, endpoint=False))
+            shared = -(-3 * len(values) // 4)
+            one, other = (np.frombuffer(near_duplicates.sketch(x), np.uint8)[None] for x in (values, values[np.sort(
+                generator.permutation(len(values))[:shared])]))
+            assert near_duplicates.sketched_similarity(one, one)[0] == 1
+            assert near_duplicates.sketched_similarity(one, other)[0] >= near_duplicates.SKETCH_LIKELY
+    empty = np.frombuffer(near_duplicates.sketch(np.zeros(0, np.uint64)), np.uint8)[None]
+    assert near_duplicates.sketched_similarity(empty, one)[0] == 0
+
+
+def test_components_confirm_their_best_candidates(spark):
+    """A class keeps its best pairs with a large component, and every pair with classes of their own."""
+    rows = [(0, other, 0, 7, other / 1000) for other in range(100, 150)] + [(0, other, 0, other, 0.7) for other in range(200, 230)]
+    pairs = spark.createDataFrame(rows, "a long, b long, a_component long, b_component long, alike double")
+    kept = {r.b for r in near_duplicates.best_between(pairs).collect()}
+    assert kept == {*range(150 - near_duplicates.LINKS_BETWEEN, 150), *range(200, 230)}
+
+
 def test_repeated_lines(spark):
     first, second, third = text(12), text(14), text(15)
     near = second.replace(second.split(" ")[6], "zz")
