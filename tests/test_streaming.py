@@ -11,6 +11,7 @@ from geomood import schemas
 from geomood.operators import corpus, statuses as st
 from geomood.plans import jobs
 from geomood.streaming import statuses as ss
+from geomood.streaming.earliest import PARTS
 
 
 def _write_feed(spark, statuses, folder, n_files):
@@ -142,6 +143,17 @@ def test_dedup_forgets_ids_after_the_delay(spark, workdir, data_root):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 12
 
 
+def test_dedup_stores_ids_together(spark, workdir, data_root):
+    """Thousands of ids that arrive at one made-up time take a bounded number of state rows."""
+    one = _statuses(spark, data_root).limit(1).drop("id").crossJoin(spark.range(5000))
+    _write_feed(spark, one.select(*schemas.STATUS.names), f"{workdir}/feed", 1)
+    query = ss.start_dedup_job(ss.read_status_stream(spark, f"{workdir}/feed"), f"{workdir}/out", f"{workdir}/chk",
+                               available_now=True)
+    _run(query)
+    assert spark.read.schema(schemas.STATUS).parquet(f"{workdir}/out").distinct().count() == 5000
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3 * PARTS
+
+
 def _closed_stream(spark, statuses, folder):
     """The feed in one file, then a status made up to close every hour before it."""
     last = statuses.agg(F.max("received_at")).first()[0]
