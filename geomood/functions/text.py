@@ -214,14 +214,14 @@ def annotate(text: Column) -> Column:
 
     ``array<struct<sentence, length, tokens: array<string>, low: array<string>>>``
     with ``length`` in UTF-16 units.  Lemmas and classes are derived from
-    this in a following projection so that the array is built once.
+    this in a following projection so that the array is built once, and
+    ``low`` from tokens already extracted.
     """
-    def sentence_struct(s: Column) -> Column:
-        toks = tokens(s)
-        return F.struct(s.alias("sentence"), utf16_length(s).alias("length"),
-                        toks.alias("tokens"), F.transform(toks, look_up_form).alias("low"))
-
-    return F.transform(sentences(text), sentence_struct)
+    split = F.transform(sentences(text), lambda s: F.struct(
+        s.alias("sentence"), utf16_length(s).alias("length"), tokens(s).alias("tokens")))
+    return F.transform(split, lambda s: F.struct(
+        s["sentence"].alias("sentence"), s["length"].alias("length"), s["tokens"].alias("tokens"),
+        F.transform(s["tokens"], look_up_form).alias("low")))
 
 
 def content_lemmas(annotation: Column) -> Column:

@@ -165,14 +165,20 @@ def score_sentences_with(sentences: DataFrame, model: Callable) -> DataFrame:
     return sentences.mapInPandas(score, schema=schema)
 
 
+def _terms(posts: DataFrame, *keep: str) -> DataFrame:
+    """Each element of the tokens; as in ``_explode_numbered``, the outer form annotates a text only once."""
+    return (posts.select(*keep, F.posexplode_outer("tokens").alias("_at", "term"))
+            .where(F.col("_at").isNotNull()).select(*keep, "term"))
+
+
 def term_occurrences(posts: DataFrame, id_col: str = "id") -> DataFrame:
     """One row per element of each post's tokens, repeats kept."""
-    return posts.select(id_col, F.explode("tokens").alias("term"))
+    return _terms(posts, id_col)
 
 
 def dictionary(posts: DataFrame) -> DataFrame:
     """Distinct terms over all tokens."""
-    return posts.select(F.explode("tokens").alias("term")).distinct()
+    return _terms(posts).distinct()
 
 
 def term_total(posts: DataFrame) -> DataFrame:

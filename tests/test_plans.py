@@ -32,6 +32,10 @@ def test_enrichment_spreads_its_input_only_when_asked(spark, data_root):
     assert plan.count("RoundRobinPartitioning") == 1
 
 
+def test_terms_are_extracted_once(spark, data_root):
+    assert _plan(S.term_occurrences(spark, f"{data_root}/sf0.001")).count("regexp_extract_all") == 1
+
+
 def test_status_reports_prune_columns_and_push_filters(spark, data_root):
     plan = _plan(S.hashtag_daily_counts(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<id:bigint,text:string,created_at:string,received_at:timestamp>" in plan
