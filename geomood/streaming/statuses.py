@@ -198,7 +198,7 @@ def start_new_terms_job(statuses: DataFrame, output_path: str, checkpoint: str,
     overwrites its own folder).  ``read_new_terms`` combines them.
     """
     posts = corpus.enrich(st.posts_from_statuses(statuses, keep=["received_at"]))
-    terms = (posts.select(F.explode("tokens").alias("term"), "received_at")
+    terms = (corpus.term_occurrences(posts, "received_at")
              .groupBy("term").agg(F.min("received_at").alias("first_seen")))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

@@ -197,7 +197,9 @@ def test_new_terms_equal_batch(spark, workdir, data_root):
     statuses = _statuses(spark, data_root)
     _write_feed(spark, statuses, f"{workdir}/feed", 2)
     stream = ss.read_status_stream(spark, f"{workdir}/feed", max_files_per_trigger=1)
-    _run(ss.start_new_terms_job(stream, f"{workdir}/out", f"{workdir}/chk", available_now=True))
+    query = ss.start_new_terms_job(stream, f"{workdir}/out", f"{workdir}/chk", available_now=True)
+    _run(query)
+    assert query._jsq.explainInternal(False).count("regexp_extract_all") == 1
     posts = corpus.enrich(st.posts_from_statuses(statuses, keep=["received_at"]))
     want = posts.select(F.explode("tokens").alias("term"), "received_at").groupBy("term").agg(F.min("received_at"))
     _same(ss.read_new_terms(spark, f"{workdir}/out"), want)
