@@ -187,6 +187,21 @@ def test_repeated_lines_equal_brute_force(spark):
     assert [got.get(i, i) for i in range(len(found))] == smallest
 
 
+def test_repeated_lines_store_equal_lines_once(spark, monkeypatch):
+    """However often a line occurs, the tables in between hold one row for it."""
+    stored, keep = [], lines.Scratch.keep
+
+    def counted(self, df):
+        kept = keep(self, df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(lines.Scratch, "keep", counted)
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.lit(f"{text(9)}\n{text(14)}").alias("text"))
+    assert lines.repeated_lines(docs).count() == 998
+    assert max(stored) == 2
+
+
 def test_repeated_lines_made_from_one_template(spark):
     """Lines that resemble their template but not each other, thousands of them in the same bands."""
     template = text(24).split(" ")
