@@ -218,6 +218,17 @@ def test_repeated_lines_made_from_one_template(spark):
     assert len(alike) > 1500 and len(alike - got) <= 0.01 * len(alike)
 
 
+def test_unlike_lines_rarely_crowd_a_band():
+    """Long lines made from few words share many shingles by chance, but hardly a band."""
+    few = RANDOM.sample([word for word in WORDS if len(word) == 3], 30)
+    values = lines.signatures([" ".join(RANDOM.choices(few, k=100)) for _ in range(2000)])
+    crowded = 0
+    for start in range(0, lines.BANDS * lines.DEPTH, lines.DEPTH):
+        _, counts = np.unique(values[:, start:start + lines.DEPTH], axis=0, return_counts=True)
+        crowded += counts[counts > lines.LOOK_BACK].sum()
+    assert crowded <= 0.01 * lines.BANDS * len(values)
+
+
 def test_benchmark_overlaps_tolerate_two_substitutions(spark):
     item, short = text(30).split(" "), text(8)
     changed = list(item)
