@@ -4,8 +4,10 @@ Encoding keeps an agenda of adjacent symbol pairs ordered by the score of
 the piece they form.  The best pair merges first, the leftmost on ties, and
 its new neighbours join the agenda.  Spaces and line ends bound the pieces
 of such vocabularies, so a text is encoded word by word and each word's ids
-are remembered while the word keeps coming up.  Every new word is also encoded by the sentencepiece
-library in the same Arrow batch, and the two must agree.
+are remembered while the word keeps coming up.  If no piece joins a letter to
+another character than a space, words end there too, so that a word is learnt
+once and not again before each mark.  Every new word is also encoded by the
+sentencepiece library in the same Arrow batch, and the two must agree.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from geomood.sources.tables import read_table
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
+LETTERS = "A-Za-z\u00C0-\u024F"
+#: Words that also end between letters and other characters.
+LETTER_WORDS = re.compile(f"{SPACE}*(?:[{LETTERS}]+|[^{LETTERS}{SPACE}\n]+)|{SPACE}+|\n").findall
+MIXED = re.compile(f"[{LETTERS}][^{LETTERS}{SPACE}]|[^{LETTERS}{SPACE}][{LETTERS}]").search
 REMEMBERED = 250_000
 REMEMBERED_LENGTH = 40
 POSITION = (1 << 32) - 1
@@ -54,6 +60,7 @@ class PieceCodec:
         probe = library.encode("\n ")
         if joined or len(probe) != 3 or any(library.is_unused(i) for i in kept):
             raise ValueError("not a merge vocabulary whose pieces end at spaces")
+        self.split = WORDS if any(map(MIXED, self.ids)) else LETTER_WORDS
         self.words: dict[str, tuple[int, ...]] = {}
         self.earlier: dict[str, tuple[int, ...]] = {}
 
@@ -127,7 +134,7 @@ class PieceCodec:
         """Ids of a whole text, without begin and end ids."""
         if not text:
             return []
-        words = WORDS(SPACE + text.replace(" ", SPACE))
+        words = self.split(SPACE + text.replace(" ", SPACE))
         new = []
         for word in set(words).difference(self.words):
             if ids := self.earlier.get(word):

@@ -59,6 +59,15 @@ def test_piece_encoding_equals_the_library(docs):
         assert row.ids_sha256 == sha256(",".join(map(str, ids)).encode()).hexdigest() and row.n_tokens == len(ids)
 
 
+def test_pieces_of_a_word_are_learnt_once():
+    """Marks around a word don't make it a new one."""
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        codec = piece_codec.PieceCodec(file.read())
+    value = "a blorst, blorst. blorst?! (blorst) 7blorst Ünï日本語blorst\u0301 blorst²."
+    assert codec.encode(value) == codec.library.encode(value)
+    assert sum("blorst" in word for word in codec.words) == 2  # after a space, and after another character
+
+
 def test_token_files_round_trip(spark, docs, workdir):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
